@@ -32,24 +32,25 @@ def product_rows(checking: DataFrame, loans: DataFrame) -> DataFrame:
                                       money(F.col("starting_debt")).alias("opening"))))
 
 
-def account_net(transactions: DataFrame) -> DataFrame:
+def account_net(transactions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per account: ``net`` (sum of non-NULL amounts, NULL if none) and ``tx_rows``.
 
-    Rows with a NULL key can match nothing and are dropped before the shuffle.
+    Rows with a NULL key can match nothing and are dropped before the shuffle. ``by`` names
+    extra scope columns (such as a drop) that keep separate ledgers apart in every operator.
     """
     return (transactions.where(F.col("account_guid").isNotNull())
-            .groupBy("account_guid")
+            .groupBy(*by, "account_guid")
             .agg(money(F.sum("transaction_amount")).alias("net"), F.count(F.lit(1)).alias("tx_rows")))
 
 
 def with_balance(groups: DataFrame, net: DataFrame, opening: str = "opening", n: str = "n",
-                 out: str = "current_balance") -> DataFrame:
+                 out: str = "current_balance", by: tuple[str, ...] = ()) -> DataFrame:
     """Add ``out = opening + n * coalesce(net, 0)`` to account groups.
 
     ``groups`` holds one row per group with its ``account_guid``, opening figure and ``n``, the
     number of joined rows the group stands for; ``net`` is :func:`account_net`.
     """
-    joined = groups.join(net.select("account_guid", "net"), "account_guid", "left")
+    joined = groups.join(net.select(*by, "account_guid", "net"), [*by, "account_guid"], "left")
     return joined.withColumn(
         out, money(F.col(opening) + F.col(n) * F.coalesce(F.col("net"), F.lit(0).cast(MONEY))))
 
@@ -82,19 +83,20 @@ def owned_products(members: DataFrame, accounts: DataFrame, checking: DataFrame,
 
 
 def owned_balances(members: DataFrame, accounts: DataFrame, product: DataFrame, opening: str,
-                   transactions: DataFrame) -> DataFrame:
+                   transactions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Balances per owner and account, grouped as the member reports group them.
 
     Groups are ``(member_guid, first_name, last_name, account_guid, opening)`` over the inner
     join members-accounts-product; ``n`` counts the joined rows of a group.
     """
-    owned = (members.select("member_guid", "first_name", "last_name")
-             .join(accounts.select("member_guid", "account_guid"), "member_guid")
-             .join(product.select("account_guid", money(F.col(opening)).alias(opening)),
-                   "account_guid"))
-    groups = (owned.groupBy("member_guid", "first_name", "last_name", "account_guid", opening)
+    owned = (members.select(*by, "member_guid", "first_name", "last_name")
+             .join(accounts.select(*by, "member_guid", "account_guid"), [*by, "member_guid"])
+             .join(product.select(*by, "account_guid", money(F.col(opening)).alias(opening)),
+                   [*by, "account_guid"]))
+    groups = (owned.groupBy(*by, "member_guid", "first_name", "last_name", "account_guid",
+                            opening)
               .agg(F.count(F.lit(1)).alias("n")))
-    return with_balance(groups, account_net(transactions), opening=opening)
+    return with_balance(groups, account_net(transactions, by), opening=opening, by=by)
 
 
 def account_activity(checking: DataFrame, loans: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -39,3 +39,25 @@ def rank_by(df: DataFrame, keys: list[str], order: list[Column], out: str = "pos
     left = df.alias("_rows")
     cond = [F.col(f"_rows.{k}").eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)]
     return left.join(ranks, cond).select(*[F.col(f"_rows.{c}") for c in df.columns], F.col(out))
+
+
+def running_total(df: DataFrame, order: list[Column], weight: str, out: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``out``, the sum of ``weight`` over all rows up to and including each row.
+
+    Rows are taken in ``order``, which must be a total order (ties make the split between tied
+    rows arbitrary). The work is spread like :func:`rank_by`: range partitions are summed on
+    their own and offset by the totals of the partitions before them.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    upto = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_upto", F.sum(weight).over(upto))
+    totals = ranged.groupBy("_pid").agg(F.sum(weight).alias("_size"))
+    offsets = totals.withColumn(
+        "_offset", F.coalesce(F.sum("_size").over(Window.orderBy("_pid").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0))).select("_pid", "_offset")
+    return (local.join(F.broadcast(offsets), "_pid")
+            .withColumn(out, (F.col("_offset") + F.col("_upto")).cast("bigint"))
+            .drop("_pid", "_upto", "_offset"))

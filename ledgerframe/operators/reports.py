@@ -22,41 +22,55 @@ def name_order(amount, descending: bool = False) -> list:
 
 
 def overdrawn_checking(members: DataFrame, accounts: DataFrame, checking: DataFrame,
-                       transactions: DataFrame) -> DataFrame:
-    """Owned checking accounts below zero, most overdrawn first."""
-    b = owned_balances(members, accounts, checking, "starting_balance", transactions)
+                       transactions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Owned checking accounts below zero, most overdrawn first (per scope ``by``, if given)."""
+    b = owned_balances(members, accounts, checking, "starting_balance", transactions, by)
     return (b.where(F.col("current_balance") < 0)
-            .select("first_name", "last_name", "current_balance")
-            .orderBy(*name_order("current_balance")))
+            .select(*by, "first_name", "last_name", "current_balance")
+            .orderBy(*by, *name_order("current_balance")))
 
 
 def overpaid_loans(members: DataFrame, accounts: DataFrame, loans: DataFrame,
-                   transactions: DataFrame) -> DataFrame:
+                   transactions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Owned loans repaid beyond their debt, with the excess as a positive amount, largest first."""
-    b = owned_balances(members, accounts, loans, "starting_debt", transactions)
+    b = owned_balances(members, accounts, loans, "starting_debt", transactions, by)
     return (b.where(F.col("current_balance") < 0)
-            .select("first_name", "last_name", money(-F.col("current_balance")).alias(
+            .select(*by, "first_name", "last_name", money(-F.col("current_balance")).alias(
                 "overpaid_amount"))
-            .orderBy(*name_order("overpaid_amount", descending=True)))
+            .orderBy(*by, *name_order("overpaid_amount", descending=True)))
 
 
-def loan_balances(loans: DataFrame, transactions: DataFrame) -> DataFrame:
+def loan_balances(loans: DataFrame, transactions: DataFrame,
+                  by: tuple[str, ...] = ()) -> DataFrame:
     """Per ``(account_guid, starting_debt)`` group: ``n``, ``net`` and ``current_balance``."""
-    groups = (loans.select("account_guid", money(F.col("starting_debt")).alias("starting_debt"))
-              .groupBy("account_guid", "starting_debt").agg(F.count(F.lit(1)).alias("n")))
-    return with_balance(groups, account_net(transactions), opening="starting_debt")
+    groups = (loans.select(*by, "account_guid",
+                           money(F.col("starting_debt")).alias("starting_debt"))
+              .groupBy(*by, "account_guid", "starting_debt").agg(F.count(F.lit(1)).alias("n")))
+    return with_balance(groups, account_net(transactions, by), opening="starting_debt", by=by)
 
 
-def outstanding_loans(loans: DataFrame, transactions: DataFrame) -> DataFrame:
+def outstanding_loans(loans: DataFrame, transactions: DataFrame,
+                      by: tuple[str, ...] = ()) -> DataFrame:
     """Loan groups that still owe money (balance strictly above zero)."""
-    return (loan_balances(loans, transactions).where(F.col("current_balance") > 0)
-            .select("account_guid", "starting_debt", "current_balance"))
+    return (loan_balances(loans, transactions, by).where(F.col("current_balance") > 0)
+            .select(*by, "account_guid", "starting_debt", "current_balance"))
 
 
-def total_assets(loans: DataFrame, transactions: DataFrame) -> DataFrame:
-    """One row: the sum of positive loan balances, owners or not; NULL when none is positive."""
-    return outstanding_loans(loans, transactions).agg(
+def total_assets(loans: DataFrame, transactions: DataFrame, by: tuple[str, ...] = (),
+                 scopes: DataFrame | None = None) -> DataFrame:
+    """The sum of positive loan balances, owners or not; NULL when none is positive.
+
+    Without ``by`` this is exactly one row. With ``by``, ``scopes`` lists the scope values that
+    must each get their row, even when they hold no positive balance.
+    """
+    outstanding = outstanding_loans(loans, transactions, by)
+    if not by:
+        return outstanding.agg(money(F.sum("current_balance")).alias("total_institution_assets"))
+    sums = outstanding.groupBy(*by).agg(
         money(F.sum("current_balance")).alias("total_institution_assets"))
+    if scopes is None:
+        return sums
+    return scopes.select(*by).distinct().join(sums, list(by), "left")
 
 
 def money_arithmetic(loans: DataFrame, transactions: DataFrame) -> DataFrame:
