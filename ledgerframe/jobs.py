@@ -115,3 +115,82 @@ def conflicting_openings(spark: SparkSession, folder: str) -> DataFrame:
 def product_overlap(spark: SparkSession, folder: str) -> DataFrame:
     c, lo = _t(spark, folder, "checking", "loans")
     return reports.product_overlap(c, lo)
+
+
+# -- SQL, export and external databases ----------------------------------------------------------
+LEDGER_SUMMARY_SQL = """
+WITH net AS (
+  SELECT account_guid, SUM(transaction_amount) AS net
+  FROM transactions WHERE account_guid IS NOT NULL GROUP BY account_guid),
+products AS (
+  SELECT 'checking' AS product, account_guid, starting_balance AS opening FROM checking
+  UNION ALL
+  SELECT 'loan' AS product, account_guid, starting_debt AS opening FROM loans),
+balances AS (
+  SELECT p.product, p.account_guid, p.opening,
+         CAST(p.opening + COUNT(*) OVER (PARTITION BY p.product, p.account_guid, p.opening)
+              * COALESCE(n.net, 0) AS DECIMAL(38,2)) AS current_balance
+  FROM products p LEFT JOIN net n ON p.account_guid = n.account_guid)
+SELECT product, COUNT(DISTINCT account_guid) AS accounts,
+       CAST(SUM(CASE WHEN current_balance < 0 THEN current_balance END) AS DECIMAL(38,2))
+         AS below_zero,
+       CAST(SUM(CASE WHEN current_balance > 0 THEN current_balance END) AS DECIMAL(38,2))
+         AS above_zero
+FROM (SELECT DISTINCT * FROM balances) GROUP BY product
+"""
+
+
+def run_sql(spark: SparkSession, tables: dict[str, DataFrame], sql: str,
+            args: dict | None = None) -> DataFrame:
+    """Run SQL text supplied at run time over the given tables, registered under their names."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql, args=args)
+
+
+def sql_over_loaded(spark: SparkSession, folder: str) -> DataFrame:
+    """A per-product balance summary written as SQL with common table expressions."""
+    names = ("members", "accounts", "checking", "loans", "transactions", "custom_fields")
+    return run_sql(spark, {n: read_table(spark, folder, n) for n in names}, LEDGER_SUMMARY_SQL)
+
+
+def report_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the three reports as text files; returns their lines."""
+    from .plans import export
+    from .session import run_folder
+
+    od = overdrawn_checking(spark, folder)
+    op = overpaid_loans(spark, folder)
+    ta = total_assets(spark, folder)
+    lines = (export.report_text(spark, "overdrawn", od, "current_balance")
+             .unionByName(export.report_text(spark, "overpaid", op, "overpaid_amount"))
+             .unionByName(export.assets_text(spark, ta))).checkpoint()
+    export.write_report_files(lines, run_folder(spark, "report_export"))
+    return lines
+
+
+def jdbc_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the transactions to an embedded in-memory Derby database and read them back.
+
+    Derby runs inside this Spark process, so this works only where executors share the
+    driver's JVM (local mode); on a cluster pass a real database URL to the same functions.
+    Text keeps the dialect's default text type (CLOB on Derby); decimals and dates are fixed.
+    """
+    import uuid
+
+    from .sources import jdbc
+
+    url = f"jdbc:derby:memory:ledger{uuid.uuid4().hex[:8]};create=true"
+    tx = read_table(spark, folder, "transactions").select(
+        "account_guid", "transaction_amount", "post_date")
+    jdbc.write_jdbc(tx, url, "TRANSACTIONS",
+                    column_types=""
+                                 "transaction_amount DECIMAL(31,2), post_date DATE")
+    lo, hi = jdbc.column_bounds(tx, "post_date")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    back = jdbc.read_jdbc(spark, url, "TRANSACTIONS", "post_date", lo or "1970-01-01",
+                          hi or "1970-01-02", parts)
+    return back.select(F.col("ACCOUNT_GUID").alias("account_guid"),
+                       F.col("TRANSACTION_AMOUNT").cast("decimal(38,2)")
+                       .alias("transaction_amount"),
+                       F.col("POST_DATE").cast("date").alias("post_date"))

@@ -264,3 +264,24 @@ def bulk_append(spark: SparkSession, folder: str) -> DataFrame:
                              ["account_guid string", "transaction_amount decimal(38,2)",
                               "post_date date"],
                              f"{root}/standing_transactions", _prefix(root) + "transactions")
+
+
+def export_drop_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the six ledger tables as a drop, reload it, and compare each table as a bag."""
+    from .plans import export
+    from .sources.tables import LEDGER_TABLES
+
+    sources = {t: read_table(spark, folder, t) for t in LEDGER_TABLES}
+    root = run_folder(spark, "export_drop_roundtrip")
+    lines_path = f"{root}/landing_lines.parquet"
+    export.drop_lines(spark, sources, "export_00000", LEDGER_NAMESPACE).write.parquet(lines_path)
+    report = ld.load_directory(spark, spark.read.parquet(lines_path), f"{root}/loaded",
+                               database_prefix=_prefix(root))
+    counts = {r["table_name"]: r for r in report.collect()}
+    rows = []
+    for t, df in sources.items():
+        loaded = ld.namespace_table(spark, f"{root}/loaded", LEDGER_NAMESPACE, t, _prefix(root))
+        rows.append((t, df.count(), int(counts[t]["target_rows"]) if t in counts else 0,
+                     export.bag_equal(df, loaded.select(*df.columns))))
+    return spark.createDataFrame(rows, "table_name string, rows_in bigint, rows_out bigint, "
+                                       "equal boolean")
