@@ -118,7 +118,9 @@ def start_group_balances(tx_stream: DataFrame, groups: DataFrame, table_path: st
         if figure is not None and epoch not in figure.versions():
             # The figure moves by the change of the touched groups' positive balances; it is
             # derived from the table before this batch, so it is written first.
-            old = table.read().join(new.select(*GROUP_KEYS), GROUP_KEYS, "left_semi")
+            cur, keys = table.read().alias("c"), new.select(*GROUP_KEYS).alias("k")
+            old = cur.join(keys, [F.col(f"c.{k}").eqNullSafe(F.col(f"k.{k}"))
+                                  for k in GROUP_KEYS], "left_semi")
             gained, lost = _positive_sum(new).first(), _positive_sum(old).first()
 
             def build(prev: DataFrame) -> DataFrame:
