@@ -26,8 +26,14 @@ def landing(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landing_lines")
 
 
-def drops_of(spark: SparkSession, folder: str) -> Drops:
-    return Drops(landing(spark, folder))
+def drops_of(spark: SparkSession, folder: str, settle: bool = False) -> Drops:
+    """The drops of a folder's landing table.
+
+    With ``settle``, records and metadata views are checkpointed once first, for the views
+    that stack statuses, bindings and casts on top of each other.
+    """
+    d = Drops(landing(spark, folder))
+    return d.settled() if settle else d
 
 
 # -- inspection -------------------------------------------------------------------------------
@@ -71,18 +77,18 @@ def tables_without_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_status(spark: SparkSession, folder: str) -> DataFrame:
-    return drops_of(spark, folder).statuses.select("drop", "namespace", "table_name",
+    return drops_of(spark, folder, settle=True).statuses.select("drop", "namespace", "table_name",
                                                    "file_name", "status")
 
 
 def project_declared(spark: SparkSession, folder: str) -> DataFrame:
-    return drops_of(spark, folder).bindings.select(
+    return drops_of(spark, folder, settle=True).bindings.select(
         "drop", "namespace", "table_name", F.col("position").cast("int"), "column_name",
         "source_index")
 
 
 def fill_absent(spark: SparkSession, folder: str) -> DataFrame:
-    d = drops_of(spark, folder)
+    d = drops_of(spark, folder, settle=True)
     return (d.bindings.where(F.col("source_index").isNull())
             .join(d.file_counts, "file_path")
             .select("drop", "namespace", "table_name", "column_name",
@@ -90,7 +96,7 @@ def fill_absent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def namespace_fanout(spark: SparkSession, folder: str) -> DataFrame:
-    d = drops_of(spark, folder)
+    d = drops_of(spark, folder, settle=True)
     fed = d.matches.where(F.col("file_path").isNotNull())
     shared = (fed.groupBy("drop", "file_path").agg(F.countDistinct("namespace").alias("_ns"))
               .where(F.col("_ns") >= 2).select("drop", "file_path"))
@@ -117,13 +123,13 @@ def typed_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cast_declared(spark: SparkSession, folder: str) -> DataFrame:
-    return drops_of(spark, folder).cells.select(
+    return drops_of(spark, folder, settle=True).cells.select(
         "drop", "namespace", "table_name", F.col("record_no").cast("bigint"), "column_name",
         "raw", "value", "failed")
 
 
 def null_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    return (drops_of(spark, folder).missing_cells()
+    return (drops_of(spark, folder, settle=True).missing_cells()
             .groupBy("drop", "namespace", "table_name", "column_name", "token")
             .agg(F.count(F.lit(1)).alias("n")))
 

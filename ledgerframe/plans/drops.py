@@ -52,6 +52,21 @@ class Drops:
         return Drops(self.lines, self._chunk_lines, records=self.records.checkpoint(),
                      files=self.files.checkpoint())
 
+    METADATA = ("validity", "columns", "matches", "headers", "file_counts", "bindings",
+                "bound_sets", "cast_failures", "statuses")
+
+    def settled(self) -> "Drops":
+        """Materialised records plus checkpointed metadata views, in dependency order.
+
+        The metadata views (manifest columns, file matches, header bindings, per-file counts,
+        statuses) are small next to the records but feed each other many times over; keeping
+        each one once stops every plan from repeating the whole chain beneath it.
+        """
+        d = self if self._records is not None else self.materialized()
+        for name in self.METADATA:
+            setattr(d, name, getattr(d, name).checkpoint())
+        return d
+
     def drop_names(self) -> DataFrame:
         return self.files.select("drop").distinct()
 

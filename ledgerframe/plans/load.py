@@ -146,13 +146,11 @@ def load_directory(spark: SparkSession, lines: DataFrame, root: str, reset: bool
     ``only_drops`` restricts the load to the named drops (the others are left untouched).
     """
     kwargs = {} if chunk_lines is None else {"chunk_lines": chunk_lines}
-    drops = Drops(lines, **kwargs).materialized()
     wh = Warehouse(spark, root, database_prefix)
 
     # Validation and statuses run, and are kept, before anything is created or written. The
     # checkpointed views replace the lazy ones, so that every table's write reuses them.
-    drops.statuses = drops.statuses.checkpoint()
-    drops.bound_sets = drops.bound_sets.checkpoint()
+    drops = Drops(lines, **kwargs).settled()
     statuses = drops.statuses
     bad = _bad_manifest_rows(drops).checkpoint()
     schemas = table_schemas(drops)
