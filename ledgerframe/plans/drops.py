@@ -49,7 +49,9 @@ class Drops:
         it runs once and survives the loss of executors.
         """
         checkpoint_root(self.spark)
-        return Drops(self.lines, self._chunk_lines, records=self.records.checkpoint(),
+        # Only the parsed fields are kept; the raw record text is not needed downstream.
+        fields = self.records.select("file_path", "record_no", "fields")
+        return Drops(self.lines, self._chunk_lines, records=fields.checkpoint(),
                      files=self.files.checkpoint())
 
     METADATA = ("validity", "columns", "matches", "headers", "file_counts", "bindings",
