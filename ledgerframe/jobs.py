@@ -157,14 +157,15 @@ def sql_over_loaded(spark: SparkSession, folder: str) -> DataFrame:
 def report_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the three reports as text files; returns their lines."""
     from .plans import export
-    from .session import run_folder
+    from .session import materialize, run_folder
 
     od = overdrawn_checking(spark, folder)
     op = overpaid_loans(spark, folder)
     ta = total_assets(spark, folder)
     lines = (export.report_text(spark, "overdrawn", od, "current_balance")
              .unionByName(export.report_text(spark, "overpaid", op, "overpaid_amount"))
-             .unionByName(export.assets_text(spark, ta))).checkpoint()
+             .unionByName(export.assets_text(spark, ta)))
+    lines = materialize(lines, "report_lines")
     export.write_report_files(lines, run_folder(spark, "report_export"))
     return lines
 

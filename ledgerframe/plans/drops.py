@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import materialize
 from ..functions.declared_types import cast_field, dynamic_value, is_missing
 from ..sources import manifest as mf
 from ..sources.landing import DEFAULT_CHUNK_LINES, MANIFEST_NAME, csv_records, landing_files
@@ -43,22 +43,21 @@ class Drops:
         return csv_records(self.lines, self._chunk_lines)
 
     def materialized(self) -> "Drops":
-        """A copy whose files and records are checkpointed to the shared checkpoint folder.
+        """A copy whose files and records are written once below the shared checkpoint folder.
 
-        The record scan feeds many branches of a load; checkpointing cuts its lineage so that
-        it runs once and survives the loss of executors.
+        The record scan feeds many branches of a load; storing it cuts its lineage so that it
+        runs once and survives the loss of executors.
         """
-        checkpoint_root(self.spark)
         # Only the parsed fields are kept; the raw record text is not needed downstream.
         fields = self.records.select("file_path", "record_no", "fields")
-        return Drops(self.lines, self._chunk_lines, records=fields.checkpoint(),
-                     files=self.files.checkpoint())
+        return Drops(self.lines, self._chunk_lines, records=materialize(fields, "records"),
+                     files=materialize(self.files, "files"))
 
     METADATA = ("validity", "columns", "matches", "headers", "file_counts", "bindings",
                 "bound_sets", "cast_failures", "statuses")
 
     def settled(self) -> "Drops":
-        """Materialised records plus checkpointed metadata views, in dependency order.
+        """Materialised records plus stored metadata views, in dependency order.
 
         The metadata views (manifest columns, file matches, header bindings, per-file counts,
         statuses) are small next to the records but feed each other many times over; keeping
@@ -66,7 +65,7 @@ class Drops:
         """
         d = self if self._records is not None else self.materialized()
         for name in self.METADATA:
-            setattr(d, name, getattr(d, name).checkpoint())
+            setattr(d, name, materialize(getattr(d, name), name))
         return d
 
     def drop_names(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The load follows the manifest of each drop:
 
-1. Files and CSV records are derived from the landing lines and checkpointed once.
+1. Files and CSV records are derived from the landing lines and stored once.
 2. Manifests are validated first; a drop without a valid manifest loads nothing and reports
    ``bad_manifest``. Nothing is created or written before validation has run.
 3. Every declared table is created as a Parquet table partitioned by ``drop``, at
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ranking import running_total
+from ..session import materialize
 from ..sources.tables import LEDGER_SCHEMAS
 from .drops import Drops
 
@@ -149,10 +150,10 @@ def load_directory(spark: SparkSession, lines: DataFrame, root: str, reset: bool
     wh = Warehouse(spark, root, database_prefix)
 
     # Validation and statuses run, and are kept, before anything is created or written. The
-    # checkpointed views replace the lazy ones, so that every table's write reuses them.
+    # stored views replace the lazy ones, so that every table's write reuses them.
     drops = Drops(lines, **kwargs).settled()
     statuses = drops.statuses
-    bad = _bad_manifest_rows(drops).checkpoint()
+    bad = materialize(_bad_manifest_rows(drops), "bad_manifests")
     schemas = table_schemas(drops)
 
     todo = drops.drop_names()
@@ -161,7 +162,7 @@ def load_directory(spark: SparkSession, lines: DataFrame, root: str, reset: bool
     journal = wh.completed_drops() if resume else None
     if journal is not None:
         todo = todo.join(journal.select("drop").distinct(), "drop", "left_anti")
-    todo = todo.checkpoint()
+    todo = materialize(todo, "todo")
 
     if not reset and not resume:
         existing = [f"{ns}.{t}" for ns, t in schemas if wh.exists(ns, t)]

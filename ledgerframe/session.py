@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins from runtime sizes (turning a
 # small side into a broadcast only once its real size is known) and splits skewed partitions.
@@ -53,3 +53,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/ledgerframe/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str = "view") -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint root and return it read back.
+
+    This cuts the lineage like ``checkpoint()`` does, so that later plans start from the stored
+    rows and survive the loss of executors, but in one job instead of a count followed by a
+    recomputing write, and later reads prune columns and push filters into the files.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

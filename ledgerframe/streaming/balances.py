@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.ledger import MONEY, money, product_rows
+from ..session import materialize
 from .tables import BucketedTable, VersionedTable
 
 NET_SCHEMA = "account_guid string, rows bigint, net decimal(38,2), last_post_date date"
@@ -106,7 +107,7 @@ def start_group_balances(tx_stream: DataFrame, groups: DataFrame, table_path: st
     _use_rocksdb(spark)
     table = BucketedTable(spark, table_path, GROUP_KEYS, GROUP_SCHEMA, buckets)
     figure = VersionedTable(spark, figure_path, FIGURE_SCHEMA) if figure_path else None
-    groups = groups.checkpoint()
+    groups = materialize(groups, "groups")
     if not table.exists():
         start = groups.withColumn("current_balance", F.col("opening"))
         table.upsert(start)
@@ -114,7 +115,7 @@ def start_group_balances(tx_stream: DataFrame, groups: DataFrame, table_path: st
             figure.apply(-1, lambda _: _positive_sum(start))
 
     def sink(updates: DataFrame, epoch: int) -> None:
-        new = _balance(groups, updates).checkpoint()
+        new = materialize(_balance(groups, updates), "balances")
         if figure is not None and epoch not in figure.versions():
             # The figure moves by the change of the touched groups' positive balances; it is
             # derived from the table before this batch, so it is written first.

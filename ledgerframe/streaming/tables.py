@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.load import _path_exists
+from ..session import materialize
 
 
 def _ls(spark: SparkSession, path: str) -> list[str]:
@@ -66,7 +67,7 @@ class BucketedTable:
         else:
             merged = new
         # The merged rows are read from the table they replace; materialise them first.
-        merged = merged.checkpoint()
+        merged = materialize(merged, "merged")
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_bucket").parquet(self.path))
 
