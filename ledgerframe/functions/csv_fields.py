@@ -27,10 +27,18 @@ _ESCAPE = r'\\(["\\])'
 
 
 def line_end_states(line: Column) -> tuple[Column, Column]:
-    """(state after the line if it starts outside quotes, if it starts inside); 1 = inside."""
+    """(state after the line if it starts outside quotes, if it starts inside); 1 = inside.
+
+    Without a backslash every quote toggles the state, so the parity of the quote count
+    decides; only lines holding a backslash, which may escape a quote, need the patterns.
+    """
     text = F.coalesce(line, F.lit(""))
-    from_out = F.when(text.rlike(ENDS_OUTSIDE_FROM_OUTSIDE), 0).otherwise(1)
-    from_in = F.when(text.rlike(ENDS_OUTSIDE_FROM_INSIDE), 0).otherwise(1)
+    odd = ((F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))) % 2).cast("int")
+    escapes = text.contains("\\")
+    from_out = F.when(escapes, F.when(text.rlike(ENDS_OUTSIDE_FROM_OUTSIDE), 0).otherwise(1)) \
+        .otherwise(odd)
+    from_in = F.when(escapes, F.when(text.rlike(ENDS_OUTSIDE_FROM_INSIDE), 0).otherwise(1)) \
+        .otherwise(1 - odd)
     return from_out, from_in
 
 

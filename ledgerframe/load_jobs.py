@@ -39,7 +39,8 @@ def drops_of(spark: SparkSession, folder: str, settle: bool = False) -> Drops:
 # -- inspection -------------------------------------------------------------------------------
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     d = drops_of(spark, folder)
-    return (d.records.where(F.lower("file_path").endswith(".csv"))
+    # A pattern, not lower(): the extension test runs on every record.
+    return (d.records.where(F.col("file_path").rlike(r"(?i)\.csv$"))
             .select("file_path", "record_no", "fields"))
 
 
