@@ -6,7 +6,7 @@ Documents that meet in a node are compared by their sketches, and links are conf
 sets. A node that is too large to compare branches again by further minwise shingles.
 
 Copies never blow this up. Equal sets are one class from the start. Then each node's documents are
-compared with the node's first one only, which joins the bulk of every group, and after that only
+compared with one of them only, which joins the bulk of every group, and after that only
 nodes that still hold different groups are searched, between the groups.
 """
 
@@ -85,25 +85,32 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lo, hi, w in word_slices(batch["text"].tolist()):
             key, text = shingles(w, hi - lo)
             parts = np.split(key.view(np.int64), np.searchsorted(text, np.arange(1, hi - lo)))
+            parts = [np.sort(p) for p in parts]
             yield pd.DataFrame({"id": batch["doc_id"].to_numpy()[lo:hi], "keys": parts})
 
 
-def _compare(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of different groups with similar sketches, within each cell of a bucket."""
-    rows = rows.sort_values(["cell", "id"], ignore_index=True)
-    sketch = np.stack(rows["sketch"].to_numpy())
-    ids, group, outside = (rows[c].to_numpy() for c in ("id", "group", "outside"))
-    starts = np.flatnonzero(np.diff(rows["cell"].to_numpy(), prepend=rows["cell"].iloc[0] - 1))
-    found = []
-    for lo, hi in zip(starts, [*starts[1:], len(rows)]):
-        for i in lo + np.flatnonzero(outside[lo:hi]):
-            # Each pair once: all of the largest group, and the outsiders behind this one.
-            others = lo + np.flatnonzero((group[lo:hi] != group[i])
-                                         & (~outside[lo:hi] | (np.arange(lo, hi) > i)))
-            close = others[(sketch[others] == sketch[i]).sum(axis=1) >= AGREE]
-            found.append(np.column_stack([np.full(len(close), ids[i]), ids[close]]))
-    pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
-    return pd.DataFrame({"a": pairs.min(axis=1, initial=2**62), "b": pairs.max(axis=1, initial=-2**62)})
+def _joining(rows: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
+    """Links that join different groups within one cell; enough of them, not every one."""
+    ids, group, outside = (rows[c].to_numpy().copy() for c in ("id", "group", "outside"))
+    sketch, keys = np.stack(rows["sketch"].to_numpy()), rows["keys"].to_numpy()
+    size = np.array([len(k) for k in keys])
+    links = []
+    for i in np.flatnonzero(outside):
+        # Each pair once: all of the largest group, and the outsiders behind this one.
+        others = np.flatnonzero((group != group[i]) & (~outside | (np.arange(len(ids)) > i)))
+        agree = (sketch[others] == sketch[i]).sum(axis=1)
+        others = others[agree >= AGREE]
+        if not len(others):
+            continue
+        own, all_keys = keys[i], np.concatenate(keys[others])
+        at = np.minimum(np.searchsorted(own, all_keys), len(own) - 1)
+        shared = np.add.reduceat(own[at] == all_keys, np.cumsum(size[others]) - size[others],
+                                 dtype=np.int64)
+        for j in others[100 * shared >= percent * (size[others] + size[i] - shared)]:
+            if group[j] != group[i]:
+                links.append((ids[i], ids[j]))
+                group[group == group[j]] = group[i]
+    return links
 
 
 def _branch(rows: DataFrame, level: int) -> DataFrame:
@@ -174,14 +181,18 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
                            .select(F.col("doc_id").alias("id"), "n_shingles", "sketch"), "sketches")
 
     rows = _branch(sketches.withColumn("node", F.lit(0)), 0)
-    shared = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
+    # Each node compares with a document of its own choice, so a large group gets many such centres.
+    turn = F.xxhash64("node").bitwiseAND(F.lit(2**62 - 1))
+    shared = (rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"),
+                                       F.min(F.col("id").bitwiseXOR(turn)).alias("least"))
+              .select("node", "n", F.col("least").bitwiseXOR(turn).alias("first")))
     nodes = materialize(rows.join(shared.where("n > 1"), "node"), "nodes")
     sets = materialize(texts.join(nodes.select(F.col("id").alias("doc_id")).distinct(), "doc_id",
                                   "left_semi").mapInPandas(_sets, "id long, keys array<long>"), "keys")
 
     side = [sketches.select(F.col("id").alias(c), F.col("n_shingles").alias(f"n_{c}"),
                             F.col("sketch").alias(f"sketch_{c}")) for c in "ab"]
-    first = (nodes.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
+    first = (nodes.where("id <> first").select(F.least("first", "id").alias("a"), F.greatest("first", "id").alias("b"))
              .distinct().join(side[0], "a").join(side[1], "b")
              .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
              .where(_agreement("sketch_a", "sketch_b") >= AGREE).select("a", "b"))
@@ -204,11 +215,16 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     cells.append(materialize(_dealt(large), "cells"))
     dealt = reduce(DataFrame.unionByName, cells)
     # A bucket takes many cells, since most are tiny.
-    buckets = 1 + dealt.count() // 20_000
-    similar = (dealt.join(sketches.select("id", "sketch"), "id")
+    buckets = 1 + dealt.count() // 10_000
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        found = [link for _, cell in rows.groupby("cell") for link in _joining(cell, percent)]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    between = (dealt.join(sketches.select("id", "sketch"), "id").join(sets, "id")
                .groupBy(F.pmod("cell", F.lit(buckets)).alias("bucket"))
-               .applyInPandas(_compare, "a long, b long").distinct())
-    links = links.unionByName(_confirmed(similar, sets, percent))
+               .applyInPandas(compare, "a long, b long"))
+    links = links.unionByName(between)
 
     joined = components(links)
     return (described.join(classes, same, "left")
