@@ -12,7 +12,6 @@ import numpy as np
 from ledgerframe.llm.words import Words, gram_keys, look_up, spell
 
 
-
 def _sums(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted different keys and their summed weights per class."""
     order = np.argsort(keys, kind="stable")
@@ -60,9 +59,9 @@ class CharModels:
             if shared and n < order:
                 total = np.repeat(total.sum(axis=1, keepdims=True), self.classes, axis=1)
             histories, mass = _sums(back, total)
-            _, kinds = _sums(back, (total > 0).astype(float))
+            _, given_up = _sums(back, np.minimum(total, discount))
             mass_or_1 = np.maximum(mass, 1e-9)
-            left = np.where(mass > 0, np.minimum(discount * kinds / mass_or_1, 1.0), 1.0)
+            left = np.where(mass > 0, given_up / mass_or_1, 1.0)
             part = np.maximum(total - discount, 0) / mass_or_1[look_up(histories, back)]
             self.tables.append((grouped, np.vstack([part, np.zeros(self.classes)]).astype("f4"),
                                 histories, np.vstack([left, np.ones(self.classes)]).astype("f4")))

@@ -22,7 +22,7 @@ from ledgerframe.llm.words import Words, distinct, encoded, word_slices, words
 
 ORDER = 4
 # A word counts as evidence by what its log-likelihood ratio exceeds this many nats.
-MARGIN = 2.0
+MARGIN = 3.0
 
 
 class ToxicityModel:
@@ -38,10 +38,12 @@ class ToxicityModel:
         learn = np.flatnonzero(~apart)
         w = words(encoded([_lower(texts[i]) for i in learn]))
         first, code = distinct(w.key)
+        # A word counts once per text, so that what one text repeats does not look typical.
+        code, text = np.unique(np.stack([code, w.text]), axis=1)
         counts = np.zeros((len(first), 2))
-        np.add.at(counts, (code, toxic[learn][w.text]), 1)
+        np.add.at(counts, (code, toxic[learn][text]), 1)
         self.models = CharModels(Words(w.buffer, w.text[first], w.start[first], w.end[first],
-                                       w.key[first]), counts, ORDER, shared=True, discount=0.9)
+                                       w.key[first]), counts, ORDER, shared=True, discount=1.5)
         self.curve = np.array([-4.0, 0.0, 0.0])
         known = toxic[apart]
         if 0 < known.sum() < len(known):
