@@ -25,11 +25,14 @@ from ledgerframe.llm.words import Words, chain, mix, word_slices
 from ledgerframe.session import materialize
 
 SHINGLE = 5
-# Minwise values of a sketch; each level of branching uses TREES of them. At similarity 0.75 two
-# documents miss each other in all trees once in 65,000 times.
+# Minwise values of a sketch. The first TREES of them plant the trees: at similarity 0.75 two
+# documents miss each other in all of these once in 65,000 times. Each further level sends the
+# documents of crowded nodes into CHILDREN smaller ones by values of its own; with them a pair is
+# missed once in 7,000 times, and a crowd hardly grows from level to level.
 SKETCH = 64
 TREES = 8
-LEVELS = 3
+CHILDREN = 2
+LEVELS = 5
 # Documents outside a node's largest group that are compared without branching again.
 SMALL = 512
 # Sketches of two sets with similarity 0.75 agree in fewer places than this once in 30,000 times.
@@ -114,8 +117,9 @@ def _joining(rows: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
 
 
 def _branch(rows: DataFrame, level: int) -> DataFrame:
-    """Send each row (node, id, sketch) to the TREES children that its sketch chooses."""
-    return (rows.select("node", "id", F.posexplode(F.slice("sketch", level * TREES + 1, TREES)))
+    """Send each row (node, id, sketch) to the children that its sketch chooses."""
+    first, n = (TREES + (level - 1) * CHILDREN, CHILDREN) if level else (0, TREES)
+    return (rows.select("node", "id", F.posexplode(F.slice("sketch", first + 1, n)))
             .select(F.xxhash64("node", F.lit(level), "pos", "col").alias("node"), "id"))
 
 
