@@ -74,7 +74,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     schema = "query_id long, vec_id long, score double"
     width = int(sample["embedding"].map(len).mode().iloc[0]) if len(sample) else 0
     distinct = {tuple(v): v for v in sample["embedding"] if len(v) == width}
-    pivots = np.array(list(distinct.values())[:PIVOTS]).reshape(-1, width)
+    pivots = np.array(list(distinct.values())[:PIVOTS]).reshape(min(len(distinct), PIVOTS), width)
     good, asked = (t.where(F.size("embedding") == width) for t in (good, asked))
     blocks, parts = 1 + good.count() // _BLOCK, 1 + asked.count() // _QUERIES
 
