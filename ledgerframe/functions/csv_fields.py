@@ -22,8 +22,12 @@ ENDS_OUTSIDE_FROM_INSIDE = r'(?s)^' + _QUOTED_BODY + r'"' + _BALANCED + r'$'
 
 # Every field is preceded by a separator: the record is prefixed with NUL so that an empty first
 # field is still a non-empty match. Spaces are skipped only after a real comma.
-_FIELD = r'(?s)(?:\x00|,[ ]*+)("' + _QUOTED_BODY + r'"|[^,]*+)'
+# Text between a closing quote and the next comma belongs to the field.
+_FIELD = r'(?s)(?:\x00|,[ ]*+)("' + _QUOTED_BODY + r'"[^,]*+|[^,]*+)'
+_QUOTED_START = r'(?s)^"(' + _QUOTED_BODY + r')"'
 _ESCAPE = r'\\(["\\])'
+# Stands for a quoted field without text where a reader tells it from a field with nothing in it.
+QUOTED_EMPTY = "\x00"
 
 
 def line_end_states(line: Column) -> tuple[Column, Column]:
@@ -43,15 +47,24 @@ def line_end_states(line: Column) -> tuple[Column, Column]:
 
 
 def unquote(field: Column) -> Column:
-    """Remove enclosing quotes and resolve ``\\"`` and ``\\\\`` inside them."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    """Remove the quotes that a field starts with and resolve ``\\"`` and ``\\\\`` inside them."""
     body = F.substring(field, F.lit(2), F.length(field) - F.lit(2))
-    return F.when(quoted, F.regexp_replace(body, _ESCAPE, "$1")).otherwise(field)
+    plain = (field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+             & ~body.contains('"') & ~body.contains("\\"))
+    inside = F.regexp_replace(F.regexp_extract(field, _QUOTED_START, 1), _ESCAPE, "$1")
+    return (F.when(~field.startswith('"'), field).when(plain, body)
+            .when(field.rlike(_QUOTED_START),
+                  F.concat(inside, F.regexp_replace(field, _QUOTED_START, ""))).otherwise(field))
 
 
-def split_fields(record: Column) -> Column:
-    """The record's field texts, quotes removed and escapes resolved; empty fields are ''."""
+def split_fields(record: Column, mark_quoted_empty: bool = False) -> Column:
+    """The record's field texts, quotes removed and escapes resolved; empty fields are ''.
+
+    With ``mark_quoted_empty``, a field written as ``""`` comes as :data:`QUOTED_EMPTY`.
+    """
     raw = F.regexp_extract_all(F.concat(F.lit("\x00"), record), F.lit(_FIELD), 1)
+    if mark_quoted_empty:
+        return F.transform(raw, lambda f: F.when(f == '""', QUOTED_EMPTY).otherwise(unquote(f)))
     return F.transform(raw, unquote)
 
 

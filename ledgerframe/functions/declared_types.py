@@ -10,6 +10,8 @@ Field text is typed strictly:
 * DECIMAL(p,s) takes ``[sign]digits[.digits]``, rounded half away from zero to ``s`` places;
 * DATE takes a valid ``yyyy-MM-dd``;
 * any other non-NULL text fails the cast.
+
+Where the reader marks quoted fields without text, these are empty strings in STRING columns.
 """
 
 from __future__ import annotations
@@ -17,10 +19,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .csv_fields import QUOTED_EMPTY
+
 # Field texts that mean "no value" in DECIMAL and DATE columns.
 NULL_TOKENS = ("NA", "N/A", "NaN", "NULL")
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DATE_FORMAT = "yyyy-MM-dd"
 
 
@@ -40,7 +44,7 @@ def spark_type_of(data_type: Column) -> Column:
 def is_missing(raw: Column, spark_type: str | Column) -> Column:
     """True when the field text stands for NULL in a column of this type."""
     typed = spark_type if isinstance(spark_type, Column) else F.lit(spark_type)
-    token = raw.isin(*NULL_TOKENS) & (typed != F.lit("STRING"))
+    token = raw.isin(QUOTED_EMPTY, *NULL_TOKENS) & (typed != F.lit("STRING"))
     return raw.isNull() | (raw == F.lit("")) | token
 
 
@@ -48,7 +52,7 @@ def cast_field(raw: Column, spark_type: str) -> Column:
     """Typed value of field text for one static Spark type text; NULL when missing or failed."""
     missing = is_missing(raw, spark_type)
     if spark_type == "STRING":
-        return F.when(~missing, raw).cast("string")
+        return F.when(raw == QUOTED_EMPTY, "").when(~missing, raw).cast("string")
     if spark_type == "DATE":
         return F.when(~missing & raw.rlike(DATE_TEXT),
                       F.try_to_date(raw, DATE_FORMAT)).cast("date")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.text import currency, report_line
-from .operators import ledger, reports
+from .operators import history, ledger, reports
 from .sources.tables import read_table
 
 
@@ -140,6 +140,18 @@ FROM (SELECT DISTINCT * FROM balances) GROUP BY product
 """
 
 
+def account_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly statements of every checking and loan account."""
+    return history.account_statements(*[read_table(spark, folder, t)
+                                        for t in ("checking", "loans", "transactions")])
+
+
+def overdraft_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every period in which a checking account stayed below zero."""
+    return history.overdraft_periods(read_table(spark, folder, "checking"),
+                                     read_table(spark, folder, "transactions"))
+
+
 def run_sql(spark: SparkSession, tables: dict[str, DataFrame], sql: str,
             args: dict | None = None) -> DataFrame:
     """Run SQL text supplied at run time over the given tables, registered under their names."""

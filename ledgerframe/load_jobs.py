@@ -15,7 +15,7 @@ from .operators import reports
 from .plans import load as ld
 from .plans.drops import Drops
 from .session import run_folder
-from .sources.landing import MANIFEST_NAME
+from .sources.landing import MANIFEST_NAME, file_parts
 from .sources import manifest as mf
 from .sources.tables import read_table
 
@@ -40,7 +40,7 @@ def drops_of(spark: SparkSession, folder: str, settle: bool = False) -> Drops:
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     d = drops_of(spark, folder)
     # A pattern, not lower(): the extension test runs on every record.
-    return (d.records.where(F.col("file_path").rlike(r"(?i)\.csv$"))
+    return (d.records.where(F.col("file_path").rlike(r"(?i)\.csv\z") & F.col("fields").isNotNull())
             .select("file_path", "record_no", "fields"))
 
 
@@ -233,9 +233,12 @@ def load_openings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every drop, then run the three reports on each drop's own ``dbo`` tables."""
-    root, report = _load(spark, folder, "drop_reports")
-    valid = report.where(F.col("status") != "bad_manifest").select("drop").distinct()
+    """Load every drop, then run the three reports on each drop's own ``dbo`` tables.
+
+    The report rows are written partitioned by drop and returned as written.
+    """
+    root, _ = _load(spark, folder, "drop_reports")
+    valid = drops_of(spark, folder).validity.where("valid").select("drop")
     tables = {}
     for t in ("members", "accounts", "checking", "loans", "transactions"):
         tables[t] = ld.namespace_table(spark, root, LEDGER_NAMESPACE, t, _prefix(root))
@@ -245,7 +248,7 @@ def drop_reports(spark: SparkSession, folder: str) -> DataFrame:
     op = reports.overpaid_loans(tables["members"], tables["accounts"], tables["loans"],
                                 tables["transactions"], by)
     ta = reports.total_assets(tables["loans"], tables["transactions"], by, scopes=valid)
-    return (od.select("drop", F.lit("overdrawn").alias("report"), "first_name", "last_name",
+    rows = (od.select("drop", F.lit("overdrawn").alias("report"), "first_name", "last_name",
                       F.col("current_balance").alias("amount"))
             .unionByName(op.select("drop", F.lit("overpaid").alias("report"), "first_name",
                                    "last_name", F.col("overpaid_amount").alias("amount")))
@@ -253,6 +256,40 @@ def drop_reports(spark: SparkSession, folder: str) -> DataFrame:
                                    F.lit(None).cast("string").alias("first_name"),
                                    F.lit(None).cast("string").alias("last_name"),
                                    F.col("total_institution_assets").alias("amount"))))
+    rows.write.partitionBy("drop").parquet(f"{root}/_drop_reports")
+    return spark.read.schema(rows.schema).parquet(f"{root}/_drop_reports").select(*rows.columns)
+
+
+def unterminated_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV files of the daily drops that break off inside quotes, and where."""
+    records = Drops(read_table(spark, folder, "daily_lines")).records
+    drop, name = file_parts(F.col("file_path"))
+    return (records.where(F.col("open_line_no").isNotNull() & F.col("file_path").rlike(r"(?i)\.csv\z"))
+            .select(drop.alias("drop"), name.alias("file_name"),
+                    F.when(name == MANIFEST_NAME, "bad_manifest").otherwise("malformed").alias("status"),
+                    (F.col("record_no") - 1).alias("complete_records"), "open_line_no"))
+
+
+# Activity of each owner over all loaded drops.
+OWNER_ACTIVITY_SQL = """
+WITH owned AS (
+  SELECT DISTINCT account_guid, member_guid FROM dbo.ACCOUNTS
+  WHERE account_guid IS NOT NULL AND member_guid IS NOT NULL),
+moved AS (
+  SELECT account_guid, count(*) AS postings, sum(transaction_amount) AS net
+  FROM dbo.TRANSACTIONS GROUP BY account_guid)
+SELECT member_guid, count(*) AS accounts, sum(postings) AS postings,
+       CAST(sum(net) AS DECIMAL(38,2)) AS net
+FROM owned JOIN moved USING (account_guid) GROUP BY member_guid
+"""
+
+
+def sql_after_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the daily drops, then ask SQL text for the activity of each owner."""
+    root = run_folder(spark, "sql_after_load")
+    ld.load_directory(spark, read_table(spark, folder, "daily_lines"), root,
+                      database_prefix=_prefix(root))
+    return ld.run_sql(spark, OWNER_ACTIVITY_SQL, _prefix(root))
 
 
 def bulk_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,7 +320,7 @@ def export_drop_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     lines_path = f"{root}/landing_lines.parquet"
     export.drop_lines(spark, sources, "export_00000", LEDGER_NAMESPACE).write.parquet(lines_path)
     report = ld.load_directory(spark, spark.read.parquet(lines_path), f"{root}/loaded",
-                               database_prefix=_prefix(root))
+                               database_prefix=_prefix(root), mark_quoted_empty=True)
     counts = {r["table_name"]: r for r in report.collect()}
     rows = []
     for t, df in sources.items():

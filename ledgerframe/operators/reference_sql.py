@@ -1,52 +1,56 @@
-"""Plain SQL statements of what the ledger operators compute, written join-then-group.
+"""DuckDB statements of what the ledger operators return, over views named like the tables.
 
-They state each result the direct way (join every row, then group and sum) and run on DuckDB
-over views named like the ledger tables; the test suite compares the DataFrame operators, which
-aggregate before joining, with them.
+The test suite compares the DataFrame operators with them.
 """
 
-OVERDRAWN_CHECKING_SQL = """
-SELECT m.first_name, m.last_name,
-       CAST(c.starting_balance + COALESCE(SUM(t.transaction_amount), 0) AS DECIMAL(38,2))
-         AS current_balance
-FROM members m
-JOIN accounts a ON m.member_guid = a.member_guid
-JOIN checking c ON a.account_guid = c.account_guid
-LEFT JOIN transactions t ON c.account_guid = t.account_guid
-GROUP BY m.member_guid, m.first_name, m.last_name, c.account_guid, c.starting_balance
-HAVING c.starting_balance + COALESCE(SUM(t.transaction_amount), 0) < 0
-ORDER BY current_balance ASC, m.last_name ASC NULLS LAST, m.first_name ASC NULLS LAST
-"""
-
-OVERPAID_LOANS_SQL = """
-SELECT m.first_name, m.last_name,
-       CAST(-(l.starting_debt + COALESCE(SUM(t.transaction_amount), 0)) AS DECIMAL(38,2))
-         AS overpaid_amount
-FROM members m
-JOIN accounts a ON m.member_guid = a.member_guid
-JOIN loans l ON a.account_guid = l.account_guid
-LEFT JOIN transactions t ON l.account_guid = t.account_guid
-GROUP BY m.member_guid, m.first_name, m.last_name, l.account_guid, l.starting_debt
-HAVING l.starting_debt + COALESCE(SUM(t.transaction_amount), 0) < 0
-ORDER BY overpaid_amount DESC, m.last_name ASC NULLS LAST, m.first_name ASC NULLS LAST
+
+def _holdings(table: str, opening: str) -> str:
+    """Common table expressions ending in ``standing``: the balance of every owned holding."""
+    return f"""
+WITH moved(guid, amount) AS (
+  FROM transactions SELECT account_guid, sum(transaction_amount) GROUP BY ALL),
+holding AS (
+  SELECT person, held.guid, held.opened, count(*) AS copies
+  FROM (SELECT account_guid AS guid, {opening} AS opened FROM {table}) held,
+       (SELECT account_guid AS guid, member_guid AS owner FROM accounts) title,
+       (SELECT member_guid AS owner,
+               {{'id': member_guid, 'first': first_name, 'last': last_name}} AS person FROM members) owners
+  WHERE title.guid = held.guid AND owners.owner = title.owner
+  GROUP BY ALL),
+standing AS (
+  SELECT person['first'] AS first_name, person['last'] AS last_name,
+         CAST(opened + copies * ifnull(amount, 0) AS DECIMAL(38,2)) AS balance
+  FROM holding LEFT JOIN moved USING (guid))
 """
 
-LOAN_BALANCES_CTE = """
-WITH loan_balances AS (
-  SELECT l.account_guid, l.starting_debt,
-         CAST(l.starting_debt + COALESCE(SUM(t.transaction_amount), 0) AS DECIMAL(38,2))
-           AS current_balance
-  FROM loans l LEFT JOIN transactions t ON l.account_guid = t.account_guid
-  GROUP BY l.account_guid, l.starting_debt)
+
+OVERDRAWN_CHECKING_SQL = _holdings("checking", "starting_balance") + """
+FROM standing SELECT first_name, last_name, balance AS current_balance
+WHERE balance < 0
+ORDER BY 3, 2 NULLS LAST, 1 NULLS LAST
+"""
+
+OVERPAID_LOANS_SQL = _holdings("loans", "starting_debt") + """
+FROM standing SELECT first_name, last_name, CAST(0 - balance AS DECIMAL(38,2)) AS overpaid_amount
+WHERE balance < 0
+ORDER BY 3 DESC, 2 NULLS LAST, 1 NULLS LAST
 """
 
-TOTAL_ASSETS_SQL = LOAN_BALANCES_CTE + """
-SELECT CAST(SUM(current_balance) AS DECIMAL(38,2)) AS total_institution_assets
-FROM loan_balances WHERE current_balance > 0
+_DEBTS = """
+WITH debt AS (
+  SELECT account_guid, starting_debt, count(*) AS copies FROM loans GROUP BY ALL),
+owed AS (
+  SELECT account_guid, starting_debt, CAST(starting_debt + copies * ifnull(
+           (SELECT sum(transaction_amount) FROM transactions t WHERE t.account_guid = debt.account_guid),
+           0) AS DECIMAL(38,2)) AS current_balance
+  FROM debt)
 """
 
-OUTSTANDING_LOANS_SQL = LOAN_BALANCES_CTE + """
-SELECT account_guid, starting_debt, current_balance FROM loan_balances WHERE current_balance > 0
+OUTSTANDING_LOANS_SQL = _DEBTS + "FROM owed WHERE current_balance > 0"
+
+TOTAL_ASSETS_SQL = _DEBTS + """
+SELECT CAST(sum(current_balance) FILTER (current_balance > 0) AS DECIMAL(38,2))
+         AS total_institution_assets FROM owed
 """
 
 PRODUCTS_CTE = """
@@ -133,31 +137,18 @@ SELECT account_guid, starting_debt, net,
 FROM g
 """
 
-REPORT_LINES_SQL = """
-WITH r AS (""" + OVERDRAWN_CHECKING_SQL.replace("ORDER BY", "-- ORDER BY") + """)
-SELECT first_name, last_name, current_balance,
-       CASE WHEN length(COALESCE(first_name, '')) < 15 THEN rpad(COALESCE(first_name, ''), 15, ' ')
-            ELSE first_name END || ' ' ||
-       CASE WHEN length(COALESCE(last_name, '')) < 15 THEN rpad(COALESCE(last_name, ''), 15, ' ')
-            ELSE last_name END || ' ' ||
-       '$' || format('{:,.2f}', COALESCE(current_balance, 0)) AS line
-FROM r
+REPORT_LINES_SQL = _holdings("checking", "starting_balance") + """
+SELECT first_name, last_name, balance AS current_balance,
+       concat(first_name, repeat(' ', greatest(15 - length(ifnull(first_name, '')), 0)), ' ',
+              last_name, repeat(' ', greatest(15 - length(ifnull(last_name, '')), 0)), ' ',
+              '$', format('{:,.2f}', balance)) AS line
+FROM standing WHERE balance < 0
 """
 
-REPORT_ORDER_SQL = """
-WITH r AS (
-  SELECT m.first_name, m.last_name,
-         CAST(c.starting_balance + COALESCE(SUM(t.transaction_amount), 0) AS DECIMAL(38,2))
-           AS current_balance
-  FROM members m
-  JOIN accounts a ON m.member_guid = a.member_guid
-  JOIN checking c ON a.account_guid = c.account_guid
-  LEFT JOIN transactions t ON c.account_guid = t.account_guid
-  GROUP BY m.member_guid, m.first_name, m.last_name, c.account_guid, c.starting_balance)
-SELECT first_name, last_name, current_balance,
-       RANK() OVER (ORDER BY current_balance ASC, last_name COLLATE "binary" ASC NULLS LAST,
-                    first_name COLLATE "binary" ASC NULLS LAST) AS position
-FROM r WHERE current_balance IS NOT NULL
+REPORT_ORDER_SQL = _holdings("checking", "starting_balance") + """
+SELECT first_name, last_name, balance AS current_balance, rank() OVER sorted AS position
+FROM standing WHERE balance IS NOT NULL
+WINDOW sorted AS (ORDER BY balance, last_name NULLS LAST, first_name NULLS LAST)
 """
 
 ORPHAN_TRANSACTIONS_SQL = """

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -24,12 +24,15 @@ class Drops:
     """Lazy views over the drops of a landing table (``file_path, line_no, line``)."""
 
     def __init__(self, lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
-                 records: DataFrame | None = None, files: DataFrame | None = None):
+                 records: DataFrame | None = None, files: DataFrame | None = None,
+                 **reading: bool):
+        """``reading``: how :func:`~ledgerframe.sources.landing.csv_records` reads the files."""
         self.lines = lines
         self.spark = lines.sparkSession
         self._chunk_lines = chunk_lines
         self._records = records
         self._files = files
+        self._reading = reading
 
     # -- files and records -------------------------------------------------------------------
     @cached_property
@@ -40,7 +43,7 @@ class Drops:
     def records(self) -> DataFrame:
         if self._records is not None:
             return self._records
-        return csv_records(self.lines, self._chunk_lines)
+        return csv_records(self.lines, self._chunk_lines, **self._reading)
 
     def materialized(self) -> "Drops":
         """A copy whose files and records are written once below the shared checkpoint folder.
@@ -51,7 +54,7 @@ class Drops:
         # Only the parsed fields are kept; the raw record text is not needed downstream.
         fields = self.records.select("file_path", "record_no", "fields")
         return Drops(self.lines, self._chunk_lines, records=materialize(fields, "records"),
-                     files=materialize(self.files, "files"))
+                     files=materialize(self.files, "files"), **self._reading)
 
     METADATA = ("validity", "columns", "matches", "headers", "file_counts", "bindings",
                 "bound_sets", "cast_failures", "statuses")
@@ -72,13 +75,21 @@ class Drops:
         return self.files.select("drop").distinct()
 
     # -- manifests ---------------------------------------------------------------------------
+    @cached_property
+    def _manifest_files(self) -> DataFrame:
+        """Records of the manifests; where none are stored yet, only the manifests' lines are read."""
+        if self._records is not None:
+            return self._records
+        lines = self.lines.where(F.col("file_path").endswith("/" + MANIFEST_NAME))
+        return csv_records(lines, self._chunk_lines, **self._reading)
+
     @cached_property
     def manifest_records(self) -> DataFrame:
-        return mf.manifest_records(self.files, self.records)
+        return mf.manifest_records(self.files, self._manifest_files)
 
     @cached_property
     def validity(self) -> DataFrame:
-        return mf.manifest_validity(self.files, self.records, self.manifest_records)
+        return mf.manifest_validity(self.files, self._manifest_files, self.manifest_records)
 
     @cached_property
     def columns(self) -> DataFrame:
@@ -109,26 +120,30 @@ class Drops:
 
     @cached_property
     def headers(self) -> DataFrame:
-        return self.records.where(F.col("record_no") == 1).select(
+        return self.records.where((F.col("record_no") == 1) & F.col("fields").isNotNull()).select(
             "file_path", F.col("fields").alias("header"))
 
     @cached_property
     def data_records(self) -> DataFrame:
         """Records after the header with ``n_header`` and ``well_formed`` (equal field count)."""
         h = self.headers.select("file_path", F.size("header").alias("n_header"))
-        return (self.records.where(F.col("record_no") > 1).join(h, "file_path")
+        return (self.records.where((F.col("record_no") > 1) & F.col("fields").isNotNull())
+                .join(h, "file_path")
                 .select("file_path", (F.col("record_no") - 1).alias("record_no"), "fields",
                         "n_header", (F.size("fields") == F.col("n_header")).alias("well_formed")))
 
     @cached_property
     def file_counts(self) -> DataFrame:
-        """Per file with a header: ``data_rows`` and ``bad_rows`` (wrong field count)."""
+        """Per file with records: ``data_rows``, ``bad_rows`` (wrong field count) and ``unfinished``
+        (the file ends inside quotes)."""
         counts = self.data_records.groupBy("file_path").agg(
             F.count(F.lit(1)).alias("data_rows"),
             F.count_if(~F.col("well_formed")).alias("bad_rows"))
-        return (self.headers.select("file_path").join(counts, "file_path", "left")
+        read = self.records.groupBy("file_path").agg(
+            F.bool_or(F.col("fields").isNull()).alias("unfinished"))
+        return (read.join(counts, "file_path", "left")
                 .select("file_path", F.coalesce("data_rows", F.lit(0)).alias("data_rows"),
-                        F.coalesce("bad_rows", F.lit(0)).alias("bad_rows")))
+                        F.coalesce("bad_rows", F.lit(0)).alias("bad_rows"), "unfinished"))
 
     @cached_property
     def bindings(self) -> DataFrame:
@@ -153,7 +168,9 @@ class Drops:
         return b.groupBy("drop", "namespace", "table_name", "file_path").agg(
             F.collect_list(F.struct("column_name", "spark_type", "source_index")).alias("bound"),
             F.map_from_entries(F.collect_list(F.struct("column_name", "source_index")))
-            .alias("bind"))
+            .alias("bind"),
+            F.map_from_entries(F.collect_list(F.struct("column_name", "spark_type")))
+            .alias("declared"))
 
     # -- typed cells and statuses ------------------------------------------------------------
     @cached_property
@@ -192,6 +209,7 @@ class Drops:
              .join(bound, ["drop", "namespace", "table_name"], "left")
              .join(self.cast_failures, ["drop", "namespace", "table_name"], "left"))
         status = (F.when(F.col("file_path").isNull(), "missing")
+                  .when(F.col("unfinished"), "malformed")
                   .when(F.coalesce(F.col("data_rows"), F.lit(0)) == 0, "empty")
                   .when(F.col("bad_rows") > 0, "malformed")
                   .when(F.coalesce(F.col("_bound"), F.lit(0)) == 0, "malformed")
@@ -206,16 +224,24 @@ class Drops:
         """Rows of ``namespace.table`` from every drop where it is ok, typed by ``schema``.
 
         ``schema`` is the table's ``(column, spark type)`` list; a column that a drop does not
-        declare, or whose file lacks it, is NULL. Columns: ``drop, record_no`` and the schema.
+        declare, or whose file lacks it, is NULL. Each value is read as its own drop declares it
+        and then takes the table's type. Columns: ``drop, record_no`` and the schema.
         """
         ok = (self.statuses.where((F.col("status") == "ok") & (F.col("namespace") == namespace)
                                   & (F.col("table_name") == table))
               .select("drop", "namespace", "table_name", "file_path"))
         binds = ok.join(self.bound_sets, ["drop", "namespace", "table_name", "file_path"])
-        recs = self.data_records.join(binds.select("drop", "file_path", "bind"), "file_path")
-        typed = [cast_field(F.try_element_at("fields", F.try_element_at("bind", F.lit(c))), t)
-                 .alias(c) for c, t in schema]
-        return recs.select("drop", "record_no", *typed)
+        recs = self.data_records.join(binds.select("drop", "file_path", "bind", "declared"),
+                                      "file_path")
+
+        def typed(name: str, to: str) -> Column:
+            raw = F.try_element_at("fields", F.try_element_at("bind", F.lit(name)))
+            declared = F.try_element_at("declared", F.lit(name))
+            kinds = [k for k in self.spark_types if to in ("STRING", k) or k[:7] == to[:7] == "DECIMAL"]
+            each = [F.when(declared == k, cast_field(raw, k).cast(to)) for k in kinds]
+            return F.coalesce(F.lit(None).cast(to), *each).alias(name)
+
+        return recs.select("drop", "record_no", *[typed(c, t) for c, t in schema])
 
     def missing_cells(self) -> DataFrame:
         """Cells whose text stands for NULL, with the token that marked them ('' for empty)."""

@@ -2,35 +2,43 @@
 
 The load follows the manifest of each drop:
 
-1. Files and CSV records are derived from the landing lines and stored once.
-2. Manifests are validated first; a drop without a valid manifest loads nothing and reports
-   ``bad_manifest``. Nothing is created or written before validation has run.
-3. Every declared table is created as a Parquet table partitioned by ``drop``, at
+1. Manifests are read and validated first; nothing is created or written before that. A drop
+   without a valid manifest loads nothing and reports ``bad_manifest``.
+2. Every declared table is created as a Parquet table partitioned by ``drop``, at
    ``<root>/<namespace>/<table>``, and registered in the session catalog as
-   ``<prefix><namespace>.<table>``; a table is created even when no data arrives.
-4. Rows of ``ok`` tables are written by name, all drops of a table in one job. Malformed,
-   empty and missing tables stay empty while the others load.
-5. The report (status, source rows, rows that reached the table) is appended to a journal
+   ``<prefix><namespace>.<table>``; a table is created even when no data arrives. Columns that a
+   later drop declares are added to it.
+3. Drops are loaded in groups. Rows of ``ok`` tables are written by column name, all drops of a
+   group in one job per table. Malformed, empty and missing tables stay empty while others load.
+4. The report (status, source rows, rows that reached the table) of each group goes to a journal
    ``<root>/_load_report``; a drop is complete once its report rows are there.
 
-Writes overwrite whole drop partitions, so loading a drop again replaces its rows instead of
-adding to them. ``reset=True`` replaces the declared tables entirely; without it, a load into
-tables that already exist is refused before anything changes. ``resume=True`` skips drops the
-journal marks complete and reloads the rest, which repairs a load that stopped part way.
+A drop that is loaded again replaces all its earlier rows, also in tables that it no longer fills.
+Loading into tables that already exist is refused before anything changes, unless one of these is
+given: ``reset`` starts all declared namespaces anew (with ``only_drops``: only those drops are
+loaded again), ``resume`` skips the drops that the journal marks complete, and ``replace`` loads
+every given drop again beside the others.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ranking import running_total
 from ..session import materialize
+from ..sources.landing import file_parts
 from ..sources.tables import LEDGER_SCHEMAS
 from .drops import Drops
 
 REPORT_COLUMNS = ("drop", "namespace", "table_name", "status", "source_rows", "target_rows")
+REPORT_TYPES = ("string", "string", "string", "string", "bigint", "bigint")
 JOURNAL = "_load_report"
+JOURNAL_SCHEMA = ", ".join(f"`{c}` {t}" for c, t in zip(REPORT_COLUMNS, REPORT_TYPES))
+# Journal status of a drop that is being loaded again.
+STARTED = "started"
 
 
 class LoadRefused(RuntimeError):
@@ -44,27 +52,40 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _ident(name: str) -> str:
-    if not name or not name.replace("_", "a").isalnum():
-        raise ValueError(f"not a valid identifier: {name!r}")
-    return f"`{name}`"
+    return "`" + name.replace("`", "``") + "`"
+
+
+def catalog_name(name: str) -> str:
+    """A declared name as the catalog takes it: signs other than letters, digits and ``_`` are
+    spelled by their code, as in ``my_x2d_table``."""
+    return re.sub(r"[^0-9A-Za-z_]", lambda m: f"_x{ord(m[0]):x}_", name)
+
+
+def common_type(types: list[str]) -> str:
+    """The type that holds a column declared with several types: a decimal wide enough for all, or
+    text for values of different kinds."""
+    if len(types) == 1:
+        return types[0]
+    sizes = [re.fullmatch(r"DECIMAL\((\d+),(\d+)\)", t) for t in types]
+    if not all(sizes):
+        return "STRING"
+    scale = max(int(m[2]) for m in sizes)
+    whole = max(int(m[1]) - int(m[2]) for m in sizes)
+    return f"DECIMAL({whole + scale},{scale})" if whole + scale <= 38 else "STRING"
 
 
 def table_schemas(drops: Drops) -> dict[tuple[str, str], list[tuple[str, str]]]:
     """Each declared ``(namespace, table)`` and its columns, in declared order, with types.
 
     This is catalog metadata: one row per distinct declared column across all drops.
-    A column declared with two different types in different drops is an error.
     """
     rows = (drops.columns.groupBy("namespace", "table_name", "column_name")
             .agg(F.collect_set("spark_type").alias("types"), F.min("position").alias("pos"))
             .collect())
     out: dict[tuple[str, str], list[tuple[int, str, str]]] = {}
     for r in rows:
-        if len(r["types"]) != 1:
-            raise ValueError(f"{r['namespace']}.{r['table_name']}.{r['column_name']} is declared "
-                             f"with several types: {sorted(r['types'])}")
         out.setdefault((r["namespace"], r["table_name"]), []).append(
-            (r["pos"], r["column_name"], r["types"][0]))
+            (r["pos"], r["column_name"], common_type(r["types"])))
     return {k: [(c, t) for _, c, t in sorted(v)] for k, v in sorted(out.items())}
 
 
@@ -77,56 +98,94 @@ class Warehouse:
         self.prefix = database_prefix
 
     def database(self, namespace: str) -> str:
-        return self.prefix + namespace
+        return self.prefix + catalog_name(namespace)
 
     def table_name(self, namespace: str, table: str) -> str:
-        return f"{_ident(self.database(namespace))}.{_ident(table)}"
+        return f"{_ident(self.database(namespace))}.{_ident(catalog_name(table))}"
 
     def path(self, namespace: str, table: str) -> str:
-        return f"{self.root}/{namespace}/{table}"
+        return f"{self.root}/{catalog_name(namespace)}/{catalog_name(table)}"
 
     @property
     def journal(self) -> str:
         return f"{self.root}/{JOURNAL}"
 
+    def registered(self, namespace: str, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.table_name(namespace, table))
+
     def exists(self, namespace: str, table: str) -> bool:
-        return (self.spark.catalog.tableExists(f"{self.database(namespace)}.{table}")
+        return (self.registered(namespace, table)
                 or _path_exists(self.spark, self.path(namespace, table)))
 
-    def create(self, namespace: str, table: str, schema: list[tuple[str, str]],
-               replace: bool) -> None:
-        """Register the table over its folder; ``replace`` re-creates the catalog entry."""
-        db = self.database(namespace)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(db)} "
-                       f"LOCATION '{self.root}/{namespace}'")
+    def tables(self, namespace: str) -> list[str]:
+        """Catalog names of the tables in a namespace."""
+        if not self.spark.catalog.databaseExists(self.database(namespace)):
+            return []
+        return [t.name for t in self.spark.catalog.listTables(self.database(namespace))
+                if not t.isTemporary]
+
+    def create(self, namespace: str, table: str, schema: list[tuple[str, str]]) -> None:
+        """Register the table over its folder, or add the columns that it does not have yet."""
         name = self.table_name(namespace, table)
-        if replace:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if self.registered(namespace, table):
+            known = {c.lower() for c in self.spark.table(name).columns}
+            new = ", ".join(f"{_ident(c)} {t}" for c, t in schema if c not in known)
+            if new:
+                self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({new})")
+            return
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(self.database(namespace))} "
+                       f"LOCATION '{self.root}/{catalog_name(namespace)}'")
         cols = ", ".join(f"{_ident(c)} {t}" for c, t in schema)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}, record_no BIGINT, "
+        self.spark.sql(f"CREATE TABLE {name} ({cols}, record_no BIGINT, "
                        f"`drop` STRING) USING parquet PARTITIONED BY (`drop`) "
                        f"LOCATION '{self.path(namespace, table)}'")
+        if _path_exists(self.spark, self.path(namespace, table)):
+            # Rows that an earlier session loaded.
+            self.spark.sql(f"MSCK REPAIR TABLE {name}")
 
-    def write(self, namespace: str, table: str, schema: list[tuple[str, str]], rows: DataFrame,
-              whole_table: bool) -> None:
-        """Write rows by name; replace the whole table or only the drops present in ``rows``."""
-        ordered = rows.select(*[c for c, _ in schema], "record_no", "drop")
-        conf = self.spark.conf
-        before = conf.get("spark.sql.sources.partitionOverwriteMode")
-        conf.set("spark.sql.sources.partitionOverwriteMode",
-                 "static" if whole_table else "dynamic")
-        try:
-            ordered.write.insertInto(self.table_name(namespace, table), overwrite=True)
-        finally:
-            conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    def write(self, namespace: str, table: str, rows: DataFrame, mode: str = "dynamic") -> None:
+        """Write rows by column name; replaces the drops in ``rows``, or with the mode ``static``
+        the whole table."""
+        name = self.table_name(namespace, table)
+        fields = self.spark.table(name).schema.fields
+        ordered = rows.select(*[(F.col(_ident(f.name)) if f.name in rows.columns else F.lit(None))
+                                .cast(f.dataType).alias(f.name) for f in fields])
+        ordered.write.option("partitionOverwriteMode", mode).insertInto(name, overwrite=True)
+
+    def clear(self, namespace: str) -> None:
+        """Empty and unregister every table of a namespace."""
+        for table in self.tables(namespace):
+            name = f"{_ident(self.database(namespace))}.{_ident(table)}"
+            nothing = self.spark.createDataFrame([], self.spark.table(name).schema)
+            nothing.write.option("partitionOverwriteMode", "static").insertInto(name, overwrite=True)
+            self.spark.sql(f"DROP TABLE {name}")
+
+    def forget(self, namespaces: list[str], drops: list[str]) -> None:
+        """Take the rows of some drops out of every table of the namespaces."""
+        for namespace in namespaces:
+            for table in self.tables(namespace):
+                name = f"{_ident(self.database(namespace))}.{_ident(table)}"
+                held = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {name}").select(
+                    F.url_decode(F.substring_index("partition", "drop=", -1))).collect()}
+                gone = ", ".join("PARTITION (`drop`='" + d.replace("\\", "\\\\").replace("'", "\\'") + "')"
+                                 for d in sorted(held.intersection(drops)))
+                if gone:
+                    self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {gone}")
 
     def read(self, namespace: str, table: str) -> DataFrame:
         return self.spark.table(self.table_name(namespace, table))
 
     def completed_drops(self) -> DataFrame | None:
+        """The report rows of all drops that are loaded completely; None before the first load."""
         if not _path_exists(self.spark, self.journal):
             return None
-        return self.spark.read.parquet(self.journal)
+        return (self.spark.read.schema(JOURNAL_SCHEMA).parquet(self.journal)
+                .where(F.col("status") != STARTED).select(*REPORT_COLUMNS))
+
+    def record(self, report: DataFrame, mode: str = "dynamic") -> None:
+        """Put report rows in the journal, in place of earlier ones of the same drops."""
+        (report.select(*REPORT_COLUMNS).write.mode("overwrite").partitionBy("drop")
+         .option("partitionOverwriteMode", mode).parquet(self.journal))
 
 
 def _bad_manifest_rows(drops: Drops) -> DataFrame:
@@ -139,65 +198,81 @@ def _bad_manifest_rows(drops: Drops) -> DataFrame:
 
 def load_directory(spark: SparkSession, lines: DataFrame, root: str, reset: bool = False,
                    resume: bool = False, database_prefix: str = "",
-                   only_drops: list[str] | None = None, chunk_lines: int | None = None
-                   ) -> DataFrame:
+                   only_drops: list[str] | None = None, chunk_lines: int | None = None,
+                   replace: bool = False, group_size: int = 500, **reading: bool) -> DataFrame:
     """Load every drop of a landing table into ``root``; returns the load report.
 
     Report columns: ``drop, namespace, table_name, status, source_rows, target_rows``.
-    ``only_drops`` restricts the load to the named drops (the others are left untouched).
+    ``only_drops`` restricts the load to the named drops (the others are left untouched). After
+    each group of ``group_size`` drops the journal is written, so that a load that was stopped can
+    ``resume`` there. ``reading`` takes the options of
+    :func:`~ledgerframe.sources.landing.csv_records`: ``crlf`` and ``mark_quoted_empty``, which
+    loads ``""`` as an empty string.
     """
-    kwargs = {} if chunk_lines is None else {"chunk_lines": chunk_lines}
+    if chunk_lines is not None:
+        reading["chunk_lines"] = chunk_lines
     wh = Warehouse(spark, root, database_prefix)
-
-    # Validation and statuses run, and are kept, before anything is created or written. The
-    # stored views replace the lazy ones, so that every table's write reuses them.
-    drops = Drops(lines, **kwargs).settled()
-    statuses = drops.statuses
-    bad = materialize(_bad_manifest_rows(drops), "bad_manifests")
-    schemas = table_schemas(drops)
-
-    todo = drops.drop_names()
+    of_drop = file_parts(F.col("file_path"))[0]
+    names = lines.select(of_drop.alias("drop")).distinct()
     if only_drops is not None:
-        todo = todo.where(F.col("drop").isin(list(only_drops)))
-    journal = wh.completed_drops() if resume else None
-    if journal is not None:
-        todo = todo.join(journal.select("drop").distinct(), "drop", "left_anti")
-    todo = materialize(todo, "todo")
+        names = names.where(F.col("drop").isin(list(only_drops)))
+    journal = wh.completed_drops()
+    if resume and journal is not None:
+        names = names.join(journal.select("drop").distinct(), "drop", "left_anti")
+    todo = sorted(r[0] for r in names.collect())  # one short name per drop
 
-    if not reset and not resume:
+    # Only manifests are read here.
+    schemas = table_schemas(Drops(lines.where(of_drop.isin(todo)), **reading))
+    if not (reset or resume or replace):
         existing = [f"{ns}.{t}" for ns, t in schemas if wh.exists(ns, t)]
         if existing:
             raise LoadRefused(f"tables already exist: {', '.join(existing)}; load with reset=True "
                               f"to replace them")
-
-    for (ns, t), schema in schemas.items():
-        wh.create(ns, t, schema, replace=reset)
+    namespaces = sorted({ns for ns, _ in schemas})
+    if journal is not None:
+        filled = [r[0] for r in journal.where(F.col("drop").isin(todo) & F.col("namespace").isNotNull())
+                  .select("namespace").distinct().collect()]
+        again = journal.where(F.col("drop").isin(todo)).select("drop").distinct()
+        if reset and only_drops is None:
+            for ns in namespaces:
+                wh.clear(ns)
+        # Until such a drop is loaded again, it does not count as complete.
+        wh.record(materialize(again.select(
+            "drop", *[F.lit(STARTED if c == "status" else None).cast(t).alias(c)
+                      for c, t in zip(REPORT_COLUMNS[1:], REPORT_TYPES[1:])]), "started"),
+                  "static" if reset and only_drops is None else "dynamic")
+        namespaces = sorted({*namespaces, *filled})
     for (ns, t), schema in schemas.items():
-        rows = drops.typed_rows(ns, t, schema).join(todo, "drop", "left_semi")
-        wh.write(ns, t, schema, rows, whole_table=reset)
-
-    # Rows that reached each table, per drop, read back from the tables themselves.
-    counts = None
-    for ns, t in schemas:
-        c = (wh.read(ns, t).join(todo, "drop", "left_semi").groupBy("drop").count()
-             .select("drop", F.lit(ns).alias("namespace"), F.lit(t).alias("table_name"),
-                     F.col("count").alias("target_rows")))
-        counts = c if counts is None else counts.unionByName(c)
-    report = (statuses.join(todo, "drop", "left_semi")
-              .select("drop", "namespace", "table_name", "status", "source_rows"))
-    if counts is not None:
-        report = report.join(counts, ["drop", "namespace", "table_name"], "left")
-    else:
-        report = report.withColumn("target_rows", F.lit(None).cast("bigint"))
-    report = report.withColumn("target_rows", F.coalesce("target_rows", F.lit(0)).cast("bigint"))
-    report = report.unionByName(bad.join(todo, "drop", "left_semi")).select(*REPORT_COLUMNS)
-
-    mode = "overwrite" if reset else "append"
-    report.write.mode(mode).parquet(wh.journal)
-    full = spark.read.parquet(wh.journal)
-    if only_drops is not None:
-        full = full.where(F.col("drop").isin(list(only_drops)))
-    return full.select(*REPORT_COLUMNS)
+        wh.create(ns, t, schema)
+    for i in range(0, len(todo), group_size):
+        group = todo[i:i + group_size]
+        wh.forget(namespaces, group)
+        wh.record(_load_group(wh, Drops(lines.where(of_drop.isin(group)), **reading), schemas))
+
+    full = wh.completed_drops()
+    if full is None:
+        return spark.createDataFrame([], JOURNAL_SCHEMA).select(*REPORT_COLUMNS)
+    return full if only_drops is None else full.where(F.col("drop").isin(list(only_drops)))
+
+
+def _load_group(wh: Warehouse, drops: Drops, schemas: dict) -> DataFrame:
+    """Write the tables of some drops, all of which exist; returns the drops' report."""
+    drops = drops.settled()
+    keys = ["drop", "namespace", "table_name"]
+    filled = {(r[0], r[1]) for r in drops.statuses.where("status = 'ok'")
+              .select("namespace", "table_name").distinct().collect()}
+    report = drops.statuses.select(*keys, "status", "source_rows")
+    counts = wh.spark.createDataFrame([], "drop string, namespace string, table_name string, "
+                                          "target_rows bigint")
+    for ns, t in sorted(filled):
+        wh.write(ns, t, drops.typed_rows(ns, t, schemas[ns, t]))
+        # Rows that reached the table, read back from the table itself.
+        counts = counts.unionByName(
+            wh.read(ns, t).groupBy("drop").agg(F.count(F.lit(1)).alias("target_rows"))
+            .select("drop", F.lit(ns).alias("namespace"), F.lit(t).alias("table_name"), "target_rows"))
+    report = report.join(counts, keys, "left").withColumn(
+        "target_rows", F.coalesce("target_rows", F.lit(0)).cast("bigint"))
+    return materialize(report.unionByName(_bad_manifest_rows(drops)).select(*REPORT_COLUMNS), "report")
 
 
 def loaded_rows(spark: SparkSession, root: str, namespace: str, table: str,
@@ -220,10 +295,22 @@ def create_declared_tables(spark: SparkSession, drops: Drops, root: str,
     wh = Warehouse(spark, root, database_prefix)
     schemas = table_schemas(drops)
     for (ns, t), schema in schemas.items():
-        wh.create(ns, t, schema, replace=False)
+        wh.create(ns, t, schema)
     return schemas
 
 
+def run_sql(spark: SparkSession, sql: str, database_prefix: str = "") -> DataFrame:
+    """Run SQL text over loaded tables named ``namespace.table``, case ignored.
+
+    The catalog holds the databases under ``database_prefix``; the text uses the plain names. An
+    empty prefix needs nothing of this: ``spark.sql`` finds the tables itself.
+    """
+    for db in spark.catalog.listDatabases(database_prefix + "*"):
+        plain = re.escape(db.name[len(database_prefix):])
+        sql = re.sub(rf"(?i)(?<![\w.`'])`?{plain}`?(?=\s*\.)", _ident(db.name), sql)
+    return spark.sql(sql)
+
+
 def loaded_namespaces(spark: SparkSession, root: str, table: str,
                       database_prefix: str = "") -> list[str]:
     """Namespaces in which a load under ``root`` created ``table``."""
@@ -240,7 +327,7 @@ def namespace_table(spark: SparkSession, root: str, namespace: str, table: str,
                     database_prefix: str = "") -> DataFrame:
     """A loaded ledger table with its ``drop`` column; empty with the ledger schema if absent."""
     wh = Warehouse(spark, root, database_prefix)
-    if spark.catalog.tableExists(f"{wh.database(namespace)}.{table}"):
+    if wh.registered(namespace, table):
         return wh.read(namespace, table)
     return spark.createDataFrame([], LEDGER_SCHEMAS[table] + ", record_no bigint, drop string")
 

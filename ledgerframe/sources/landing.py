@@ -22,7 +22,7 @@ sending any file to a single task:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.csv_fields import line_end_states, split_fields
@@ -78,12 +78,19 @@ def _prefix_state(df: DataFrame, part: list[str], order: str, flip: str, const:
     return df.drop("_cf", "_lc")
 
 
-def csv_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """One row per CSV record of every file: ``file_path, record_no, text, fields``.
+def csv_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, crlf: bool = False,
+                mark_quoted_empty: bool = False) -> DataFrame:
+    """One row per CSV record of every file: ``file_path, record_no, text, fields, open_line_no``.
 
     ``record_no`` counts records from 1 (the header, if any) in file order; blank lines outside
     quotes are not records; a zero-byte file has none. ``text`` is the record as it appears in
     the file (without its final LF) and ``fields`` its parsed field texts.
+
+    A file that ends inside quotes has an unfinished last record. It gives one row with the line
+    where it starts as ``open_line_no`` and without text and fields; its text, which may be most of
+    the file, is never put together. ``open_line_no`` is NULL for all other records.
+
+    With ``crlf``, a CR before the LF that ends a record is part of the line end.
     """
     from_out, from_in = line_end_states(F.col("line"))
     base = lines.select(
@@ -92,7 +99,7 @@ def csv_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
         from_out.alias("_f0"), from_in.alias("_f1"))
     base = base.select("*", ((F.col("_f0") == 1) & (F.col("_f1") == 0)).alias("_flip"),
                        (F.col("_f0") == F.col("_f1")).alias("_const"))
-    blank = F.coalesce(F.col("line"), F.lit("")) == F.lit("")
+    blank = F.coalesce(F.col("line"), F.lit("")).isin("", *(["\r"] if crlf else []))
 
     # Within each chunk: the state before each line for both chunk start states.
     within = _prefix_state(base, ["file_path", "chunk"], "line_no", "_flip", "_const", "_f0",
@@ -117,16 +124,32 @@ def csv_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
     starts_here = F.when(F.col("_chunk_state") == 0, F.col("_c0")).otherwise(F.col("_c1"))
     w_chunks = Window.partitionBy("file_path").orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("_offset", F.coalesce(F.sum(starts_here).over(w_chunks), F.lit(0))) \
-        .select("file_path", "chunk", "_chunk_state", "_offset")
+    whole_file = Window.partitionBy("file_path")
+    ends = F.when(F.col("_chunk_state") == 0, F.col("_g0")).otherwise(F.col("_g1"))
+    # Number of the record that the file leaves unfinished, if it does.
+    unfinished = F.when(F.max_by(ends, "chunk").over(whole_file) == 1, F.sum(starts_here).over(whole_file))
+    chunks = (chunks.withColumn("_offset", F.coalesce(F.sum(starts_here).over(w_chunks), F.lit(0)))
+              .withColumn("_unfinished", unfinished)
+              .select("file_path", "chunk", "_chunk_state", "_offset", "_unfinished"))
 
     on = within.join(chunks, ["file_path", "chunk"])
     pick = (lambda name: F.when(F.col("_chunk_state") == 0, F.col(f"{name}0"))
             .otherwise(F.col(f"{name}1")))
     lined = on.select("file_path", "line_no", "line", pick("_s").alias("before"),
                       pick("_start").alias("is_start"), pick("_after").alias("after"),
-                      (F.col("_offset") + pick("_n")).alias("record_no"))
-    return _assemble(lined.where(F.col("is_start") | (F.col("before") == 1)))
+                      (F.col("_offset") + pick("_n")).alias("record_no"), "_unfinished")
+    lined = lined.where(F.col("is_start") | (F.col("before") == 1))
+    is_open = F.col("record_no").eqNullSafe(F.col("_unfinished"))
+    records = _assemble(lined.where(~is_open))
+    if crlf:
+        records = records.withColumn("text", F.regexp_replace("text", r"\r\z", ""))
+    none = F.lit(None)
+    return (records.select("file_path", "record_no", "text",
+                           split_fields(F.col("text"), mark_quoted_empty).alias("fields"),
+                           none.cast("bigint").alias("open_line_no"))
+            .unionByName(lined.where(is_open & F.col("is_start")).select(
+                "file_path", "record_no", none.cast("string").alias("text"),
+                none.cast("array<string>").alias("fields"), F.col("line_no").alias("open_line_no"))))
 
 
 def _assemble(lined: DataFrame) -> DataFrame:
@@ -139,6 +162,23 @@ def _assemble(lined: DataFrame) -> DataFrame:
                 "line_no", F.coalesce(F.col("line"), F.lit("")).alias("line")))).alias("_parts"))
             .select("file_path", "record_no",
                     F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("text")))
-    records = one.unionByName(many)
-    return records.select("file_path", "record_no", "text", split_fields(F.col("text"))
-                          .alias("fields"))
+    return one.unionByName(many)
+
+
+def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of ``<folder>/<drop>/`` as landing lines, read in parallel.
+
+    A file may be read in several splits. ``line_no`` is the split's first byte plus the line's
+    place in the split, which orders the lines without one task seeing the whole file; the numbers
+    have gaps. Line ends are LF, so a CR before it stays for :func:`csv_records` to judge. A zero-byte
+    file has no lines, and so is the same as one that is not there.
+    """
+    split = ["file_path", "_start"]
+    raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+           .select(F.regexp_replace(F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B")),
+                                    r"^.*/([^/]+/[^/]+)$", "inbox/$1").alias("file_path"),
+                   F.col("_metadata.file_block_start").alias("_start"),
+                   F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line")))
+    first = raw.groupBy(*split).agg(F.min("_id").alias("_first"))
+    return raw.join(first, split).select(
+        "file_path", (F.col("_start") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "line")

@@ -33,7 +33,7 @@ def manifest_records(files: DataFrame, records: DataFrame) -> DataFrame:
         field(1).alias("table_schema"), field(2).alias("table_name"),
         field(3).try_cast("int").alias("ordinal_position"),
         field(4).alias("column_name"), field(5).alias("data_type"),
-        F.size("fields").alias("n_fields"))
+        F.coalesce(F.size("fields"), F.lit(-1)).alias("n_fields"))
 
 
 def manifest_validity(files: DataFrame, records: DataFrame, mrecs: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def manifest_validity(files: DataFrame, records: DataFrame, mrecs: DataFrame) ->
     drops = files.select("drop").distinct()
     headers = (files.where(F.col("file_name") == MANIFEST_NAME).select("file_path", "drop")
                .join(records.where(F.col("record_no") == 1), "file_path")
-               .select("drop", (F.size("fields") == 5).alias("_header_ok")))
+               .select("drop", F.coalesce(F.size("fields") == 5, F.lit(False)).alias("_header_ok")))
     dup = (mrecs.groupBy("drop", F.lower("table_schema"), F.lower("table_name"),
                          F.lower("column_name")).count()
            .where(F.col("count") > 1).select("drop").distinct().withColumn("_dup", F.lit(True)))

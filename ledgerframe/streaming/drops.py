@@ -1,26 +1,35 @@
-"""Loading export drops as they land, each exactly once.
+"""Loading export drops as they land.
 
-The landing stream delivers drops as whole files (a drop folder is published at once), so every
-drop in a micro-batch is complete. Each batch is loaded with the resumable loader: drops the
-load journal already holds are skipped and the others are written and journalled, so a restart
-from the checkpoint, or a replayed batch, never loads a drop twice.
+Nothing tells when the last file of a drop has arrived, and a drop may come in several batches. So
+arrivals are kept, and each batch loads the drops that it adds to from all that has arrived of them,
+in place of what was loaded before. Once all files of a drop are there, its tables and its report are
+those of a single load. A batch that runs again after a restart replaces its own arrivals and rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans import load as ld
+from ..sources.landing import file_parts
 
 
 def start_drop_load(lines_stream: DataFrame, root: str, checkpoint: str,
                     database_prefix: str = "", trigger: dict | None = None) -> StreamingQuery:
     """Load each micro-batch of landing lines into ``root``; the journal is the load report."""
     spark = lines_stream.sparkSession
+    arrived, lines = f"{root}/_arrived", "file_path string, line_no bigint, line string"
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        ld.load_directory(spark, batch, root, resume=True, database_prefix=database_prefix)
+        drop = file_parts(F.col("file_path"))[0]
+        (batch.withColumn("drop", drop).withColumn("batch", F.lit(epoch)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch", "drop").parquet(arrived))
+        kept = spark.read.schema(f"{lines}, batch bigint, drop string").parquet(arrived)
+        touched = kept.where(F.col("batch") == epoch).select("drop").distinct()
+        ld.load_directory(spark, kept.join(touched, "drop", "left_semi").select(*batch.columns), root,
+                          replace=True, database_prefix=database_prefix)
 
     return (lines_stream.writeStream.foreachBatch(sink)
             .option("checkpointLocation", checkpoint)
