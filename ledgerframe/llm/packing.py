@@ -24,7 +24,7 @@ COLUMNS = ["doc_id", "start", "length", "tokens", "doc_tokens", "sequence_id", "
 SCHEMA = ("doc_id long, start long, length long, tokens binary, doc_tokens long, "
           "sequence_id long, offset long")
 # Partitions whose open windows are merged together, and the bits that count within one of them.
-_TOGETHER = 256
+_TOGETHER = 16
 _BITS = 36
 
 
@@ -143,7 +143,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096,
     filled = materialize(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
                          .mapInArrow(fill, SCHEMA + ", part long"), "packed")
     still_open = filled.where(F.col("sequence_id").isNull())
-    # At most ``windows`` sequences of each of 256 partitions meet in one group.
+    # At most ``windows`` sequences of each of 16 partitions meet in one group.
     rest = (still_open.groupBy(F.floor(F.col("part") / _TOGETHER).alias("_group"))
             .applyInPandas(merge, SCHEMA))
     return filled.where(F.col("sequence_id").isNotNull()).select(*COLUMNS).unionByName(rest)
