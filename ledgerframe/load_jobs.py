@@ -6,13 +6,12 @@ checkpoint folder and return what they wrote, read back from the written tables.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import reports
+from .operators import history, reports
 from .plans import load as ld
+from .plans import quarantine
 from .plans.drops import Drops
 from .session import run_folder
 from .sources.landing import MANIFEST_NAME, file_parts
@@ -26,14 +25,14 @@ def landing(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landing_lines")
 
 
-def drops_of(spark: SparkSession, folder: str, settle: bool = False) -> Drops:
+def drops_of(spark: SparkSession, folder: str, settle: str | None = None) -> Drops:
     """The drops of a folder's landing table.
 
-    With ``settle``, records and metadata views are checkpointed once first, for the views
-    that stack statuses, bindings and casts on top of each other.
+    With ``settle``, records and the metadata views up to the named one are stored once first, for
+    the views that stack statuses, bindings and casts on top of each other.
     """
     d = Drops(landing(spark, folder))
-    return d.settled() if settle else d
+    return d.settled(settle) if settle else d
 
 
 # -- inspection -------------------------------------------------------------------------------
@@ -78,18 +77,18 @@ def tables_without_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_status(spark: SparkSession, folder: str) -> DataFrame:
-    return drops_of(spark, folder, settle=True).statuses.select("drop", "namespace", "table_name",
+    return drops_of(spark, folder, settle="statuses").statuses.select("drop", "namespace", "table_name",
                                                    "file_name", "status")
 
 
 def project_declared(spark: SparkSession, folder: str) -> DataFrame:
-    return drops_of(spark, folder, settle=True).bindings.select(
+    return drops_of(spark, folder, settle="bindings").bindings.select(
         "drop", "namespace", "table_name", F.col("position").cast("int"), "column_name",
         "source_index")
 
 
 def fill_absent(spark: SparkSession, folder: str) -> DataFrame:
-    d = drops_of(spark, folder, settle=True)
+    d = drops_of(spark, folder, settle="bindings")
     return (d.bindings.where(F.col("source_index").isNull())
             .join(d.file_counts, "file_path")
             .select("drop", "namespace", "table_name", "column_name",
@@ -97,7 +96,7 @@ def fill_absent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def namespace_fanout(spark: SparkSession, folder: str) -> DataFrame:
-    d = drops_of(spark, folder, settle=True)
+    d = drops_of(spark, folder, settle="statuses")
     fed = d.matches.where(F.col("file_path").isNotNull())
     shared = (fed.groupBy("drop", "file_path").agg(F.countDistinct("namespace").alias("_ns"))
               .where(F.col("_ns") >= 2).select("drop", "file_path"))
@@ -124,13 +123,13 @@ def typed_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cast_declared(spark: SparkSession, folder: str) -> DataFrame:
-    return drops_of(spark, folder, settle=True).cells.select(
+    return drops_of(spark, folder, settle="bindings").cells.select(
         "drop", "namespace", "table_name", F.col("record_no").cast("bigint"), "column_name",
         "raw", "value", "failed")
 
 
 def null_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    return (drops_of(spark, folder, settle=True).missing_cells()
+    return (drops_of(spark, folder, settle="bindings").missing_cells()
             .groupBy("drop", "namespace", "table_name", "column_name", "token")
             .agg(F.count(F.lit(1)).alias("n")))
 
@@ -140,10 +139,10 @@ def _prefix(root: str) -> str:
     return "l" + root.rsplit("-", 1)[-1] + "_"
 
 
-def _load(spark: SparkSession, folder: str, name: str, **kwargs):
+def _load(spark: SparkSession, folder: str, name: str, source: str = "landing_lines"):
     root = run_folder(spark, name)
-    report = ld.load_directory(spark, landing(spark, folder), root,
-                               database_prefix=_prefix(root), **kwargs)
+    report = ld.load_directory(spark, read_table(spark, folder, source), root,
+                               database_prefix=_prefix(root))
     return root, report
 
 
@@ -178,9 +177,8 @@ def _loaded(spark, root, table, columns):
     return out
 
 
-def _load_table(spark, folder, table, columns, types):
-    root, report = _load(spark, folder, f"load_{table}")
-    report.count()
+def _load_table(spark, folder, table, columns, types, source="landing_lines"):
+    root, _ = _load(spark, folder, f"load_{table}", source)
     out = _loaded(spark, root, table, columns)
     if out is None:
         schema = ", ".join(["drop string", "namespace string", "record_no bigint"]
@@ -190,10 +188,22 @@ def _load_table(spark, folder, table, columns, types):
                       *[F.col(c).cast(t) for c, t in zip(columns, types)])
 
 
-def load_members(spark: SparkSession, folder: str) -> DataFrame:
+def load_members(spark: SparkSession, folder: str, source: str = "landing_lines") -> DataFrame:
     return _load_table(spark, folder, "members",
                        ["member_guid", "first_name", "last_name", "dob"],
-                       ["string", "string", "string", "date"])
+                       ["string", "string", "string", "date"], source)
+
+
+def member_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the daily drops and follow each member's names and birth date through them."""
+    members = load_members(spark, folder, "daily_lines")
+    return history.member_history(members.where(F.col("namespace") == LEDGER_NAMESPACE))
+
+
+def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the sound records of all drops; returns the others with the reasons."""
+    root = run_folder(spark, "load_with_quarantine")
+    return quarantine.load_with_quarantine(spark, landing(spark, folder), root, _prefix(root))
 
 
 def load_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,8 +225,7 @@ def load_custom_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_openings(spark: SparkSession, folder: str) -> DataFrame:
-    root, report = _load(spark, folder, "load_openings")
-    report.count()
+    root, _ = _load(spark, folder, "load_openings")
     parts = []
     for table, product, col in (("checking", "checking", "starting_balance"),
                                 ("loans", "loan", "starting_debt")):
@@ -286,9 +295,7 @@ FROM owned JOIN moved USING (account_guid) GROUP BY member_guid
 
 def sql_after_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the daily drops, then ask SQL text for the activity of each owner."""
-    root = run_folder(spark, "sql_after_load")
-    ld.load_directory(spark, read_table(spark, folder, "daily_lines"), root,
-                      database_prefix=_prefix(root))
+    root, _ = _load(spark, folder, "sql_after_load", "daily_lines")
     return ld.run_sql(spark, OWNER_ACTIVITY_SQL, _prefix(root))
 
 

@@ -56,18 +56,18 @@ class Drops:
         return Drops(self.lines, self._chunk_lines, records=materialize(fields, "records"),
                      files=materialize(self.files, "files"), **self._reading)
 
-    METADATA = ("validity", "columns", "matches", "headers", "file_counts", "bindings",
-                "bound_sets", "cast_failures", "statuses")
+    METADATA = ("validity", "columns", "matches", "headers", "bindings", "bound_sets", "file_counts",
+                "cast_failures", "statuses")
 
-    def settled(self) -> "Drops":
-        """Materialised records plus stored metadata views, in dependency order.
+    def settled(self, last: str = "statuses") -> "Drops":
+        """Materialised records plus stored metadata views, in dependency order up to ``last``.
 
         The metadata views (manifest columns, file matches, header bindings, per-file counts,
         statuses) are small next to the records but feed each other many times over; keeping
         each one once stops every plan from repeating the whole chain beneath it.
         """
         d = self if self._records is not None else self.materialized()
-        for name in self.METADATA:
+        for name in self.METADATA[:self.METADATA.index(last) + 1]:
             setattr(d, name, materialize(getattr(d, name), name))
         return d
 
@@ -223,9 +223,7 @@ class Drops:
     def typed_rows(self, namespace: str, table: str, schema: list[tuple[str, str]]) -> DataFrame:
         """Rows of ``namespace.table`` from every drop where it is ok, typed by ``schema``.
 
-        ``schema`` is the table's ``(column, spark type)`` list; a column that a drop does not
-        declare, or whose file lacks it, is NULL. Each value is read as its own drop declares it
-        and then takes the table's type. Columns: ``drop, record_no`` and the schema.
+        ``schema`` is the table's ``(column, spark type)`` list; see :meth:`typed`.
         """
         ok = (self.statuses.where((F.col("status") == "ok") & (F.col("namespace") == namespace)
                                   & (F.col("table_name") == table))
@@ -233,15 +231,22 @@ class Drops:
         binds = ok.join(self.bound_sets, ["drop", "namespace", "table_name", "file_path"])
         recs = self.data_records.join(binds.select("drop", "file_path", "bind", "declared"),
                                       "file_path")
+        return self.typed(recs, schema)
 
-        def typed(name: str, to: str) -> Column:
+    def typed(self, recs: DataFrame, schema: list[tuple[str, str]]) -> DataFrame:
+        """``drop, record_no`` and the columns of ``schema`` of records with their drop's bindings.
+
+        A column that a drop does not declare, or whose file lacks it, is NULL. Each value is read
+        as its own drop declares it and then takes the table's type.
+        """
+        def value(name: str, to: str) -> Column:
             raw = F.try_element_at("fields", F.try_element_at("bind", F.lit(name)))
             declared = F.try_element_at("declared", F.lit(name))
             kinds = [k for k in self.spark_types if to in ("STRING", k) or k[:7] == to[:7] == "DECIMAL"]
             each = [F.when(declared == k, cast_field(raw, k).cast(to)) for k in kinds]
             return F.coalesce(F.lit(None).cast(to), *each).alias(name)
 
-        return recs.select("drop", "record_no", *[typed(c, t) for c, t in schema])
+        return recs.select("drop", "record_no", *[value(c, t) for c, t in schema])
 
     def missing_cells(self) -> DataFrame:
         """Cells whose text stands for NULL, with the token that marked them ('' for empty)."""

@@ -45,7 +45,7 @@ class LoadRefused(RuntimeError):
     """A load would write into tables that already exist and no reset was asked for."""
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -115,7 +115,7 @@ class Warehouse:
 
     def exists(self, namespace: str, table: str) -> bool:
         return (self.registered(namespace, table)
-                or _path_exists(self.spark, self.path(namespace, table)))
+                or path_exists(self.spark, self.path(namespace, table)))
 
     def tables(self, namespace: str) -> list[str]:
         """Catalog names of the tables in a namespace."""
@@ -139,7 +139,7 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {name} ({cols}, record_no BIGINT, "
                        f"`drop` STRING) USING parquet PARTITIONED BY (`drop`) "
                        f"LOCATION '{self.path(namespace, table)}'")
-        if _path_exists(self.spark, self.path(namespace, table)):
+        if path_exists(self.spark, self.path(namespace, table)):
             # Rows that an earlier session loaded.
             self.spark.sql(f"MSCK REPAIR TABLE {name}")
 
@@ -177,7 +177,7 @@ class Warehouse:
 
     def completed_drops(self) -> DataFrame | None:
         """The report rows of all drops that are loaded completely; None before the first load."""
-        if not _path_exists(self.spark, self.journal):
+        if not path_exists(self.spark, self.journal):
             return None
         return (self.spark.read.schema(JOURNAL_SCHEMA).parquet(self.journal)
                 .where(F.col("status") != STARTED).select(*REPORT_COLUMNS))

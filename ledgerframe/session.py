@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,13 +59,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerframe/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, name: str = "view") -> DataFrame:
+def materialize(df: DataFrame, name: str = "view", by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` once as Parquet below the checkpoint root and return it read back.
 
     This cuts the lineage like ``checkpoint()`` does, so that later plans start from the stored
     rows and survive the loss of executors, but in one job instead of a count followed by a
-    recomputing write, and later reads prune columns and push filters into the files.
+    recomputing write, and later reads prune columns and push filters into the files. Filters on the
+    columns ``by`` skip whole folders; these should have few different values and no empty texts.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.partitionBy(*by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans.load import _path_exists
+from ..plans.load import path_exists
 from ..session import materialize
 
 
@@ -44,7 +44,7 @@ class BucketedTable:
     def exists(self) -> bool:
         # Dynamic partition overwrite leaves no _SUCCESS marker; the folder appears at the
         # first commit.
-        return _path_exists(self.spark, self.path)
+        return path_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         if not self.exists():
@@ -89,7 +89,7 @@ class VersionedTable:
                 continue
             for attempt in sorted(_ls(self.spark, f"{self.path}/{name}")):
                 folder = f"{self.path}/{name}/{attempt}"
-                if _path_exists(self.spark, f"{folder}/_SUCCESS"):
+                if path_exists(self.spark, f"{folder}/_SUCCESS"):
                     out[int(name[2:])] = folder
                     break
         return out
