@@ -35,13 +35,21 @@ class Rule(NamedTuple):
         return f"{self.kind}@{self.version}"
 
 
+# A private key runs to its END line. Where that is missing, it takes the lines of base64 that follow,
+# after headers if there are any; line ends may be escaped, as in JSON.
+_BREAK = r"""(?:\s|\\[nr]|["',+>])*+"""
+_BASE64 = r"""[A-Za-z0-9+/=]{%d,}+(?=[ \t]*+(?:[\r\n\\"']|\z))"""
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+               r"(?:(?:(?!-----)[\s\S])*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+               rf"|(?:{_BREAK}[A-Za-z-]++: [^\r\n\\]*+)*+(?:{_BREAK}{_BASE64 % 16})++(?:{_BREAK}{_BASE64 % 1})?+)?+")
+
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
                    r"""([A-Za-z0-9+/_.=-]+)""", 2, 6),
     # Runs are matched whole, so a least length in the pattern drops the same ones as a later test.
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, version=2),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
 
