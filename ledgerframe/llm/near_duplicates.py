@@ -132,14 +132,15 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _cells(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _cells(nodes: DataFrame, least: int = 2) -> tuple[DataFrame, DataFrame]:
     """Rows (node, id, group) of nodes with several groups: those to compare, those to branch.
 
-    ``outside`` marks the rows that are not in the node's largest group.
+    Nodes of fewer than ``least`` documents are left out. ``outside`` marks the rows that are not in
+    the node's largest group.
     """
     sizes = (nodes.groupBy("node", "group").count().groupBy("node")
              .agg(F.sum("count").alias("n"), F.max(F.struct("count", "group")).alias("top"))
-             .where("n > 2 and top.count < n"))
+             .where((F.col("n") >= least) & (F.col("top.count") < F.col("n"))))
     rows = (nodes.join(sizes, "node")
             .select("node", "id", "group", (F.col("group") != F.col("top.group")).alias("outside"),
                     F.col("top.count").alias("inner"), (F.col("n") - F.col("top.count")).alias("outer")))
@@ -207,7 +208,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         return (some.select("node", "id").join(groups, F.col("id") == F.col("vertex"), "left")
                 .select("node", "id", F.coalesce("component", "id").alias("group")))
 
-    small, large = _cells(grouped(nodes))
+    # The first nodes' pairs have been compared already; those of later nodes have not.
+    small, large = _cells(grouped(nodes), least=3)
     cells = [materialize(_dealt(small), "cells")]
     for level in range(1, LEVELS):
         large = materialize(large, "large")

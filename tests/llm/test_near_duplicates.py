@@ -60,6 +60,16 @@ def test_links_like_a_comparison_of_all_pairs(spark, monkeypatch, small):
     assert found(spark, texts) == expected(texts)
 
 
+def test_pairs_that_meet_only_in_crowded_nodes(spark, monkeypatch):
+    """Most of each text is a passage that all share, so many pairs choose no branch of their own."""
+    monkeypatch.setattr(nd, "SMALL", 50)
+    passage, texts = [f"shared{i}" for i in range(84)], []
+    for pair in range(250):
+        own = [f"own{pair}.{i}" for i in range(18)]
+        texts += [(2 * pair, " ".join(passage + own)), (2 * pair + 1, " ".join(passage + own + ["more"]))]
+    assert {i: r[1] for i, r in found(spark, texts).items()} == {i: i - i % 2 for i, _ in texts}
+
+
 def test_very_long_text_and_its_copy(spark):
     rng = random.Random(1)
     words = [f"w{rng.random()}" for _ in range(150_000)]
