@@ -27,12 +27,13 @@ from ledgerframe.session import materialize
 SHINGLE = 5
 # Minwise values of a sketch. The first TREES of them plant the trees: at similarity 0.75 two
 # documents miss each other in all of these once in 65,000 times. Each further level sends the
-# documents of crowded nodes into CHILDREN smaller ones by values of its own; with them a pair is
-# missed once in 7,000 times, and a crowd hardly grows from level to level.
+# documents of a crowded node into two smaller ones, by two of the level's CHOICE values that the
+# node picks for itself. A pair that meets only in crowded nodes is missed once in 7,000 times after
+# one such level and once in 2,000 times after all of them (simulated), and a crowd hardly grows.
 SKETCH = 64
 TREES = 8
-CHILDREN = 2
 LEVELS = 5
+CHOICE = (SKETCH - TREES) // (LEVELS - 1)
 # Documents outside a node's largest group that are compared without branching again.
 SMALL = 512
 # Sketches of two sets with similarity 0.75 agree in fewer places than this once in 30,000 times.
@@ -117,10 +118,20 @@ def _joining(rows: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
 
 
 def _branch(rows: DataFrame, level: int) -> DataFrame:
-    """Send each row (node, id, sketch) to the children that its sketch chooses."""
-    first, n = (TREES + (level - 1) * CHILDREN, CHILDREN) if level else (0, TREES)
-    return (rows.select("node", "id", F.posexplode(F.slice("sketch", first + 1, n)))
-            .select(F.xxhash64("node", F.lit(level), "pos", "col").alias("node"), "id"))
+    """Send each row (node, id, sketch) to the children that its sketch chooses.
+
+    Crowded nodes pick their places in the sketch by their own keys. If all used the same ones, a
+    pair that differs there would be missed in every tree at once.
+    """
+    places = F.sequence(F.lit(0), F.lit(TREES - 1))
+    if level:
+        one = F.pmod(F.xxhash64("node", F.lit(level)), F.lit(CHOICE))
+        step = 1 + F.pmod(F.xxhash64(F.lit(level), "node"), F.lit(CHOICE - 1))
+        places = F.transform(F.array(one, (one + step) % CHOICE),
+                             lambda p: (p + TREES + (level - 1) * CHOICE).cast("int"))
+    return (rows.select("node", "id", "sketch", F.explode(places).alias("place"))
+            .select(F.xxhash64("node", F.lit(level), "place", F.get("sketch", F.col("place")))
+                    .alias("node"), "id"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

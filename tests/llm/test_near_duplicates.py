@@ -3,7 +3,9 @@
 import random
 import re
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerframe.llm import near_duplicates as nd
 
@@ -70,6 +72,20 @@ def test_pairs_that_meet_only_in_crowded_nodes(spark, monkeypatch):
     assert {i: r[1] for i, r in found(spark, texts).items()} == {i: i - i % 2 for i, _ in texts}
 
 
+def test_crowded_nodes_miss_different_pairs(spark):
+    """Pairs that share eight crowded nodes and three quarters of their sketches meet in a child."""
+    rng = np.random.default_rng(2)
+    one = rng.integers(0, 2**31, (2000, nd.SKETCH))
+    other = np.where(rng.random(one.shape) < 0.75, one, one + 1)
+    rows = [(i, s.tolist()) for i, s in enumerate(np.stack([one, other], 1).reshape(-1, nd.SKETCH))]
+    nodes = spark.createDataFrame(rows, "id long, sketch array<long>").withColumn(
+        "node", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(8).cast("long"))))
+    for level in range(1, nd.LEVELS):
+        met = (nd._branch(nodes, level).groupBy("node", F.expr("id div 2").alias("pair"))
+               .agg(F.count_distinct("id").alias("n")).where("n = 2").select("pair").distinct().count())
+        assert met >= 1995
+
+
 def test_very_long_text_and_its_copy(spark):
     rng = random.Random(1)
     words = [f"w{rng.random()}" for _ in range(150_000)]
