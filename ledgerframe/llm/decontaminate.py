@@ -1,8 +1,9 @@
 """Passages of benchmark items in documents, also edited or paraphrased ones.
 
-Sequences of four words that a document shares with an item are seeds. A seed that few documents
-hold, or several seeds together, are reason enough to align the passage around them with the item
-(Smith-Waterman over words); the alignment's score decides. Case and punctuation do not matter.
+Sequences of four words that a document shares with an item are seeds. The passage around them is
+aligned with every item that has one of them (Smith-Waterman over words), and the alignment's score
+decides. Passages that are equal are aligned once, so copies cost little, and pairs with too few words
+in common for the score are passed over. Case and punctuation do not matter.
 """
 
 from __future__ import annotations
@@ -18,9 +19,6 @@ from ledgerframe.llm.words import U64, Words, chain, slices, words
 from ledgerframe.session import materialize
 
 SEED = 4
-# Seeds in at most this many documents are rare: one of them is enough for an alignment.
-RARE = 20
-TOGETHER = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 # The filter for seeds has this many bits, whatever the size of the benchmark.
 _SLOTS = 1 << 26
@@ -76,6 +74,13 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def limit(item: np.ndarray, passage: np.ndarray) -> int:
+    """What the alignment score cannot exceed: each word that the passage lacks costs something."""
+    total = np.cumsum(np.where(np.isin(item, passage), MATCH, max(MISMATCH, GAP)))
+    before = np.minimum.accumulate(np.append(0, total))[:-1]
+    return int((total - before).max(initial=0))
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, long: int = 40) -> DataFrame:
     """doc_id, item_id, score, first_word and last_word of each benchmark item found in a document.
 
@@ -120,31 +125,31 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, long: int =
 
     found = materialize(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
                         .mapInPandas(regions, "doc_id long, start long, passage binary, "
-                                              "seeds array<long>"), "passages")
-    hits = (found.select("doc_id", "start", F.explode("seeds").alias("seed"))
-            .join(items.select("item_id", F.explode("seeds").alias("seed")), "seed"))
-    spread = hits.groupBy("seed").agg(F.count_distinct("doc_id").alias("docs"))
-    pairs = (hits.join(spread, "seed").groupBy("doc_id", "start", "item_id")
-             .agg(F.count(F.lit(1)).alias("n"), F.min("docs").alias("docs"))
-             .where((F.col("docs") <= RARE) | (F.col("n") >= TOGETHER)))
+                                              "seeds array<long>")
+                        .withColumn("copy", F.md5("passage")), "passages")
+    passages = materialize(found.select("copy", "passage", "seeds").dropDuplicates(["copy"]), "different")
+    pairs = (passages.select("copy", F.explode("seeds").alias("seed"))
+             .join(items.select("item_id", F.explode("seeds").alias("seed")), "seed")
+             .select("copy", "item_id").distinct())
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for doc_id, start, item_id, passage, item in batch.itertuples(index=False):
+            for copy, item_id, passage, item in batch.itertuples(index=False):
                 a, b = np.frombuffer(item, "<u4"), np.frombuffer(passage, "<u4")
+                enough = min(least * MATCH * len(a), MATCH * long)
+                if limit(a, b) < enough:
+                    continue
                 best, end = align(a, b)
-                if best >= min(least * MATCH * len(a), MATCH * long):
+                if best >= enough:
                     _, back = align(a[::-1], b[:end][::-1])
-                    out.append((doc_id, item_id, best / (MATCH * len(a)), start + end - back,
-                                start + end - 1))
-            yield pd.DataFrame(out, columns=["doc_id", "item_id", "score", "first_word", "last_word"])
-
-    aligned = (pairs.select("doc_id", "start", "item_id").join(found.drop("seeds"), ["doc_id", "start"])
-               .join(items.drop("seeds"), "item_id")
-               .select("doc_id", "start", "item_id", "passage", "item")
-               .mapInPandas(score, "doc_id long, item_id long, score double, first_word long, "
-                                   "last_word long"))
-    return (aligned.groupBy("doc_id", "item_id")
-            .agg(F.max(F.struct("score", "first_word", "last_word")).alias("best"))
+                    out.append((copy, item_id, best / (MATCH * len(a)), end - back, end - 1))
+            yield pd.DataFrame(out, columns=["copy", "item_id", "score", "first", "last"])
+
+    aligned = (pairs.join(passages.drop("seeds"), "copy").join(items.drop("seeds"), "item_id")
+               .select("copy", "item_id", "passage", "item")
+               .mapInPandas(score, "copy string, item_id long, score double, first long, last long"))
+    return (found.select("doc_id", "start", "copy").join(aligned, "copy").groupBy("doc_id", "item_id")
+            .agg(F.max(F.struct("score", (F.col("start") + F.col("first")).alias("first_word"),
+                                (F.col("start") + F.col("last")).alias("last_word"))).alias("best"))
             .select("doc_id", "item_id", "best.*"))

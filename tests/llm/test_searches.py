@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from ledgerframe.llm.components import components
-from ledgerframe.llm.decontaminate import align, leaks
+from ledgerframe.llm.decontaminate import align, leaks, limit
 from ledgerframe.llm.vector_search import nearest
 
 
@@ -28,7 +28,7 @@ def test_alignment_scores():
     rng = np.random.default_rng(1)
     for _ in range(200):
         a, b = rng.integers(0, 5, rng.integers(1, 12)), rng.integers(0, 5, rng.integers(1, 15))
-        assert align(a, b)[0] == plain_alignment(a.tolist(), b.tolist())
+        assert align(a, b)[0] == plain_alignment(a.tolist(), b.tolist()) <= limit(a, b)
 
 
 def test_finds_copied_and_edited_items(spark):
@@ -48,6 +48,18 @@ def test_finds_copied_and_edited_items(spark):
     assert leaks(table.limit(0), bench).count() == 0 and leaks(table, bench.limit(0)).count() == 0
 
 
+def test_finds_items_that_many_documents_hold(spark):
+    """A short item, and a long one of which every copy keeps only four words in a row."""
+    rng = random.Random(4)
+    short, long = words(rng, 5), words(rng, 24)
+    changed = [w if i < 4 or i % 4 else "other" for i, w in enumerate(long)]
+    docs = [(i, " ".join(words(rng, 60) + (short if i % 2 else changed) + words(rng, 60))) for i in range(60)]
+    docs += [(i + 100, text) for i, text in docs]
+    found = leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                  spark.createDataFrame([(1, " ".join(short)), (0, " ".join(long))], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.first_word) for r in found.collect()} == {(i, i % 2, 60) for i, _ in docs}
+
+
 def test_nearest_vectors_reach_the_true_ones(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(30, 16))
