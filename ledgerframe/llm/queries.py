@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerframe.llm.centroid_clusters import cluster
 from ledgerframe.llm.decontaminate import leaks
+from ledgerframe.llm.exact_copies import exact_copies
 from ledgerframe.llm.language_id import fit_languages, language_of
 from ledgerframe.llm.near_duplicates import near_duplicates
 from ledgerframe.llm.packing import pack
@@ -17,7 +19,7 @@ from ledgerframe.llm.token_counts import token_count
 from ledgerframe.llm.token_files import read_token_files, token_file_index, write_token_files
 from ledgerframe.llm.toxicity import fit_toxicity, toxicity_of
 from ledgerframe.llm.vector_search import nearest
-from ledgerframe.session import run_folder
+from ledgerframe.session import materialize, run_folder
 from ledgerframe.sources.tables import read_table
 
 
@@ -116,3 +118,22 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def exact_document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that are equal but for blanks, and the longest of each, which stays."""
+    return exact_copies(read_table(spark, folder, "documents")).drop("recipe")
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors in 16 clusters, with the summed distances of their cluster and of all."""
+    centroids, found = cluster(read_table(spark, folder, "embeddings"))
+    found = materialize(found, "clusters")
+    sizes = {r[0]: r[1] for r in found.groupBy("cluster").agg(F.sum("distance")).collect()}
+    # One row per centroid, 16 at most.
+    known = spark.createDataFrame(
+        [(i, sizes.get(i, 0), sum(sizes.values()), ",".join(map(str, c.tolist()))) for i, c in enumerate(centroids)],
+        "cluster int, cluster_inertia long, inertia long, centroid string")
+    return (found.join(F.broadcast(known), "cluster")
+            .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                    F.sha2("centroid", 256).alias("centroid_sha256")))
