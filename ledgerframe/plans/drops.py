@@ -7,6 +7,7 @@ loader (:mod:`ledgerframe.plans.load`) writes from it; the inspection jobs read
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from ..functions.declared_types import cast_field, dynamic_value, is_missing
+from ..operators.ranking import running_total
 from ..sources import manifest as mf
-from ..sources.landing import DEFAULT_CHUNK_LINES, MANIFEST_NAME, csv_records, landing_files
+from ..sources.landing import DEFAULT_CHUNK_LINES, MANIFEST_NAME, csv_records, file_parts, landing_files
 
 STATUSES = ("ok", "missing", "empty", "malformed")
 
@@ -33,6 +35,7 @@ class Drops:
         self._records = records
         self._files = files
         self._reading = reading
+        self._numbered: DataFrame | None = None
 
     # -- files and records -------------------------------------------------------------------
     @cached_property
@@ -45,32 +48,58 @@ class Drops:
             return self._records
         return csv_records(self.lines, self._chunk_lines, **self._reading)
 
-    def materialized(self) -> "Drops":
+    def materialized(self, group_size: int | None = None) -> "Drops":
         """A copy whose files and records are written once below the shared checkpoint folder.
 
         The record scan feeds many branches of a load; storing it cuts its lineage so that it
-        runs once and survives the loss of executors.
+        runs once and survives the loss of executors. With more than ``group_size`` drops, the records
+        of each group of drops are stored in a folder of their own, see :meth:`groups`.
         """
+        files = materialize(self.files, "files")
         # Only the parsed fields are kept; the raw record text is not needed downstream.
         fields = self.records.select("file_path", "record_no", "fields")
-        return Drops(self.lines, self._chunk_lines, records=materialize(fields, "records"),
-                     files=materialize(self.files, "files"), **self._reading)
+        names = files.select("drop").distinct()
+        if group_size is None or names.count() <= group_size:
+            return Drops(self.lines, self._chunk_lines, materialize(fields, "records"), files, **self._reading)
+        place = running_total(names.withColumn("_one", F.lit(1)), [F.col("drop")], "_one", "_place")
+        numbered = materialize(place.select(F.col("drop").alias("_drop"), F.floor(
+            (F.col("_place") - 1) / group_size).cast("int").alias("_group")), "groups")
+        fields = fields.join(numbered, file_parts(F.col("file_path"))[0] == F.col("_drop")).drop("_drop")
+        stored = Drops(self.lines, self._chunk_lines, materialize(fields, "records", by=["_group"]), files,
+                       **self._reading)
+        stored._numbered = numbered
+        return stored
 
     METADATA = ("validity", "columns", "matches", "headers", "bindings", "bound_sets", "file_counts",
                 "cast_failures", "statuses")
 
-    def settled(self, last: str = "statuses") -> "Drops":
+    def settled(self, last: str = "statuses", group_size: int | None = None) -> "Drops":
         """Materialised records plus stored metadata views, in dependency order up to ``last``.
 
         The metadata views (manifest columns, file matches, header bindings, per-file counts,
         statuses) are small next to the records but feed each other many times over; keeping
         each one once stops every plan from repeating the whole chain beneath it.
         """
-        d = self if self._records is not None else self.materialized()
+        d = self if self._records is not None else self.materialized(group_size)
         for name in self.METADATA[:self.METADATA.index(last) + 1]:
             setattr(d, name, materialize(getattr(d, name), name))
         return d
 
+    def groups(self) -> Iterator["Drops"]:
+        """The settled drops in groups, in the order of their names. Each reads only its own records."""
+        if self._numbered is None:
+            yield self
+            return
+        for i in range(self._numbered.agg(F.max("_group")).first()[0] + 1):
+            names = [r[0] for r in self._numbered.where(F.col("_group") == i).collect()]
+            own = F.col("drop").isin(names)
+            group = Drops(self.lines, self._chunk_lines, self.records.where(F.col("_group") == i),
+                          self.files.where(own), **self._reading)
+            for name in self.METADATA:
+                view = getattr(self, name)
+                setattr(group, name, view.where(own) if "drop" in view.columns else view)
+            yield group
+
     def drop_names(self) -> DataFrame:
         return self.files.select("drop").distinct()
 

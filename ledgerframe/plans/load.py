@@ -9,7 +9,8 @@ The load follows the manifest of each drop:
    ``<prefix><namespace>.<table>``; a table is created even when no data arrives. Columns that a
    later drop declares are added to it.
 3. Drops are loaded in groups. Rows of ``ok`` tables are written by column name, all drops of a
-   group in one job per table. Malformed, empty and missing tables stay empty while others load.
+   group in one job per table. Malformed, empty and missing tables stay empty while others load. The
+   landing lines are parsed once for all groups, and each group reads only its own records.
 4. The report (status, source rows, rows that reached the table) of each group goes to a journal
    ``<root>/_load_report``; a drop is complete once its report rows are there.
 
@@ -23,6 +24,7 @@ every given drop again beside the others.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,8 @@ REPORT_COLUMNS = ("drop", "namespace", "table_name", "status", "source_rows", "t
 REPORT_TYPES = ("string", "string", "string", "string", "bigint", "bigint")
 JOURNAL = "_load_report"
 JOURNAL_SCHEMA = ", ".join(f"`{c}` {t}" for c, t in zip(REPORT_COLUMNS, REPORT_TYPES))
+# Tables written at the same time; most are too small to keep a cluster busy.
+WRITERS = 4
 # Journal status of a drop that is being loaded again.
 STARTED = "started"
 
@@ -213,41 +217,40 @@ def load_directory(spark: SparkSession, lines: DataFrame, root: str, reset: bool
         reading["chunk_lines"] = chunk_lines
     wh = Warehouse(spark, root, database_prefix)
     of_drop = file_parts(F.col("file_path"))[0]
-    names = lines.select(of_drop.alias("drop")).distinct()
     if only_drops is not None:
-        names = names.where(F.col("drop").isin(list(only_drops)))
+        lines = lines.where(of_drop.isin(list(only_drops)))
     journal = wh.completed_drops()
     if resume and journal is not None:
-        names = names.join(journal.select("drop").distinct(), "drop", "left_anti")
-    todo = sorted(r[0] for r in names.collect())  # one short name per drop
-
-    # Only manifests are read here.
-    schemas = table_schemas(Drops(lines.where(of_drop.isin(todo)), **reading))
-    if not (reset or resume or replace):
-        existing = [f"{ns}.{t}" for ns, t in schemas if wh.exists(ns, t)]
-        if existing:
-            raise LoadRefused(f"tables already exist: {', '.join(existing)}; load with reset=True "
-                              f"to replace them")
-    namespaces = sorted({ns for ns, _ in schemas})
+        done = journal.select(F.col("drop").alias("_done")).distinct()
+        lines = lines.join(done, of_drop == F.col("_done"), "left_anti")
+
+    drops = Drops(lines, **reading).settled(group_size=group_size)
+    schemas = table_schemas(drops)
+    existing = [f"{ns}.{t}" for ns, t in schemas if wh.exists(ns, t)]
+    if existing and not (reset or resume or replace):
+        raise LoadRefused(f"tables already exist: {', '.join(existing)}; load with reset=True "
+                          f"to replace them")
+    namespaces = {ns for ns, _ in schemas} if existing else set()
     if journal is not None:
-        filled = [r[0] for r in journal.where(F.col("drop").isin(todo) & F.col("namespace").isNotNull())
-                  .select("namespace").distinct().collect()]
-        again = journal.where(F.col("drop").isin(todo)).select("drop").distinct()
+        again = journal.join(drops.drop_names(), "drop", "left_semi")
+        filled = {r[0] for r in again.select("namespace").distinct().collect() if r[0] is not None}
         if reset and only_drops is None:
-            for ns in namespaces:
+            for ns in {ns for ns, _ in schemas}:
                 wh.clear(ns)
         # Until such a drop is loaded again, it does not count as complete.
-        wh.record(materialize(again.select(
+        wh.record(materialize(again.select("drop").distinct().select(
             "drop", *[F.lit(STARTED if c == "status" else None).cast(t).alias(c)
                       for c, t in zip(REPORT_COLUMNS[1:], REPORT_TYPES[1:])]), "started"),
                   "static" if reset and only_drops is None else "dynamic")
-        namespaces = sorted({*namespaces, *filled})
+        namespaces |= filled
     for (ns, t), schema in schemas.items():
         wh.create(ns, t, schema)
-    for i in range(0, len(todo), group_size):
-        group = todo[i:i + group_size]
-        wh.forget(namespaces, group)
-        wh.record(_load_group(wh, Drops(lines.where(of_drop.isin(group)), **reading), schemas))
+    for group in drops.groups():
+        # One short name for each drop of the group.
+        names = sorted(r[0] for r in group.drop_names().collect())
+        if names:
+            wh.forget(sorted(namespaces), names)
+            wh.record(_load_group(wh, group, schemas))
 
     full = wh.completed_drops()
     if full is None:
@@ -257,22 +260,22 @@ def load_directory(spark: SparkSession, lines: DataFrame, root: str, reset: bool
 
 def _load_group(wh: Warehouse, drops: Drops, schemas: dict) -> DataFrame:
     """Write the tables of some drops, all of which exist; returns the drops' report."""
-    drops = drops.settled()
     keys = ["drop", "namespace", "table_name"]
-    filled = {(r[0], r[1]) for r in drops.statuses.where("status = 'ok'")
-              .select("namespace", "table_name").distinct().collect()}
-    report = drops.statuses.select(*keys, "status", "source_rows")
-    counts = wh.spark.createDataFrame([], "drop string, namespace string, table_name string, "
-                                          "target_rows bigint")
-    for ns, t in sorted(filled):
-        wh.write(ns, t, drops.typed_rows(ns, t, schemas[ns, t]))
-        # Rows that reached the table, read back from the table itself.
+    own = F.col("drop").isin([r[0] for r in drops.drop_names().collect()])
+    filled = sorted({(r[0], r[1]) for r in drops.statuses.where("status = 'ok'")
+                     .select("namespace", "table_name").distinct().collect()})
+    rows = [drops.typed_rows(*table, schemas[table]) for table in filled]
+    with ThreadPoolExecutor(WRITERS) as pool:
+        list(pool.map(lambda table, typed: wh.write(*table, typed), filled, rows))
+    # Rows that reached the tables, read back from the tables themselves.
+    counts = wh.spark.createDataFrame([], "drop string, namespace string, table_name string, target_rows bigint")
+    for ns, t in filled:
         counts = counts.unionByName(
-            wh.read(ns, t).groupBy("drop").agg(F.count(F.lit(1)).alias("target_rows"))
+            wh.read(ns, t).where(own).groupBy("drop").agg(F.count(F.lit(1)).alias("target_rows"))
             .select("drop", F.lit(ns).alias("namespace"), F.lit(t).alias("table_name"), "target_rows"))
-    report = report.join(counts, keys, "left").withColumn(
+    report = drops.statuses.select(*keys, "status", "source_rows").join(counts, keys, "left").withColumn(
         "target_rows", F.coalesce("target_rows", F.lit(0)).cast("bigint"))
-    return materialize(report.unionByName(_bad_manifest_rows(drops)).select(*REPORT_COLUMNS), "report")
+    return report.unionByName(_bad_manifest_rows(drops)).select(*REPORT_COLUMNS)
 
 
 def loaded_rows(spark: SparkSession, root: str, namespace: str, table: str,

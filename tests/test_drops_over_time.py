@@ -6,6 +6,7 @@ from decimal import Decimal as D
 import pytest
 
 from ledgerframe.plans import load as ld
+from ledgerframe.plans.drops import Drops
 from ledgerframe.sources.landing import csv_records, folder_lines
 from ledgerframe.streaming import drops as sd
 
@@ -137,3 +138,18 @@ def test_drop_that_streams_in_by_pieces(spark, place, tmp_path):
         sd.start_drop_load(stream, place[0], checkpoint, place[1]).awaitTermination()
     assert statuses(sd.load_report(spark, *place)) == {("a", "people"): ("ok", 1)}
     assert people(spark, place, "first") == [("a", "Ada")]
+
+
+def test_groups_read_only_their_own_records(spark):
+    """However many groups there are, each record is stored once and read by one group."""
+    five = lines(spark, a=FIRST, b=SECOND, c=FIRST, d=BROKEN, e=FIRST)
+    drops = Drops(five).settled(group_size=2)
+    groups = list(drops.groups())
+    assert [sorted(r[0] for r in g.drop_names().collect()) for g in groups] == [["a", "b"], ["c", "d"], ["e"]]
+    assert sum(g.records.count() for g in groups) == drops.records.count() == 31
+    for number, group in enumerate(groups):
+        rows = group.typed_rows("crm", "people", [("id", "STRING")])
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        scans = [line for line in plan.splitlines() if "PartitionFilters" in line and "_group" in line]
+        assert scans and all(f"= {number})" in line for line in scans)
+        assert "Window" not in plan and "landing" not in plan
