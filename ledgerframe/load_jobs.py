@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from .operators import history, reports
 from .plans import load as ld
 from .plans import quarantine
+from .plans.changes import refresh_changes as changes_of
 from .plans.drops import Drops
-from .session import run_folder
+from .plans.proposal import propose_manifest as proposal_of
+from .plans.proposal import write_manifest
+from .session import materialize, run_folder
 from .sources.landing import MANIFEST_NAME, file_parts
 from .sources import manifest as mf
 from .sources.tables import read_table
@@ -200,6 +203,27 @@ def member_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.member_history(members.where(F.col("namespace") == LEDGER_NAMESPACE))
 
 
+def postings_with_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the daily drops and give each posting the name that its account's owner bore that day."""
+    root, _ = _load(spark, folder, "postings_with_names", "daily_lines")
+    members, accounts, postings = (ld.namespace_table(spark, root, LEDGER_NAMESPACE, t, _prefix(root))
+                                   for t in ("members", "accounts", "transactions"))
+    return history.postings_with_names(postings, accounts, history.member_history(members))
+
+
+def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that each of the daily drops adds to and removes from each table, as full refreshes."""
+    return changes_of(Drops(read_table(spark, folder, "daily_lines")).settled())
+
+
+def propose_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Propose a manifest for the data files of the daily drops, and write it as a manifest file."""
+    drops = Drops(read_table(spark, folder, "daily_lines")).materialized()
+    proposal = materialize(proposal_of(drops), "proposal")
+    write_manifest(proposal, run_folder(spark, "proposed_manifest"))
+    return proposal
+
+
 def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Load the sound records of all drops; returns the others with the reasons."""
     root = run_folder(spark, "load_with_quarantine")

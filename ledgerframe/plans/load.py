@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from ..operators.ranking import running_total
 from ..session import materialize
-from ..sources.landing import file_parts
+from ..sources.landing import file_parts, folder_lines
 from ..sources.tables import LEDGER_SCHEMAS
 from .drops import Drops
 
@@ -278,6 +278,11 @@ def _load_group(wh: Warehouse, drops: Drops, schemas: dict) -> DataFrame:
     return report.unionByName(_bad_manifest_rows(drops)).select(*REPORT_COLUMNS)
 
 
+def load_folder(spark: SparkSession, folder: str, root: str, **options) -> DataFrame:
+    """Load the CSV files of ``<folder>/<drop>/``, with either kind of line end, by :func:`load_directory`."""
+    return load_directory(spark, folder_lines(spark, folder), root, crlf=True, **options)
+
+
 def loaded_rows(spark: SparkSession, root: str, namespace: str, table: str,
                 database_prefix: str = "") -> DataFrame:
     """A loaded table's rows with ``drop`` and ``namespace`` (empty if it was never created)."""

@@ -171,14 +171,37 @@ def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
     A file may be read in several splits. ``line_no`` is the split's first byte plus the line's
     place in the split, which orders the lines without one task seeing the whole file; the numbers
     have gaps. Line ends are LF, so a CR before it stays for :func:`csv_records` to judge. A zero-byte
-    file has no lines, and so is the same as one that is not there.
+    file has one line, which is NULL.
     """
+    def landing_path(path: str) -> Column:
+        # A file's name arrives as part of a URL, where a plus sign stands for itself.
+        return F.regexp_replace(F.url_decode(F.regexp_replace(path, r"\+", "%2B")), r"^.*/([^/]+/[^/]+)$",
+                                "inbox/$1").alias("file_path")
+
     split = ["file_path", "_start"]
     raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
-           .select(F.regexp_replace(F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B")),
-                                    r"^.*/([^/]+/[^/]+)$", "inbox/$1").alias("file_path"),
-                   F.col("_metadata.file_block_start").alias("_start"),
+           .select(landing_path("_metadata.file_path"), F.col("_metadata.file_block_start").alias("_start"),
                    F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line")))
     first = raw.groupBy(*split).agg(F.min("_id").alias("_first"))
+    # Spark passes over files without content, so the file system is asked for them.
+    empty = spark.createDataFrame([(f"inbox/{name}", 1, None) for name in _empty_files(spark, folder)],
+                                  "file_path string, line_no bigint, line string")
     return raw.join(first, split).select(
-        "file_path", (F.col("_start") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "line")
+        "file_path", (F.col("_start") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "line").unionByName(empty)
+
+
+def _empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """``<drop>/<file name>`` of the zero-byte files."""
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/*")
+    found = files.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(files)
+    return ["/".join(f.getPath().toString().split("/")[-2:]) for f in found if f.getLen() == 0 and f.isFile()]
+
+
+def write_text_file(spark: SparkSession, path: str, lines: list[str]) -> None:
+    """Write a small text file in any file system that Spark reaches; it must not exist yet."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, False)
+    try:
+        out.write(bytearray("".join(f"{line}\n" for line in lines).encode()))
+    finally:
+        out.close()

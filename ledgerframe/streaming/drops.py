@@ -16,19 +16,23 @@ from ..plans import load as ld
 from ..sources.landing import file_parts
 
 
+def arrivals(batch: DataFrame, epoch: int, kept_in: str) -> DataFrame:
+    """Keep the landing lines of a batch; returns all lines so far of the drops that it adds to."""
+    schema = "file_path string, line_no bigint, line string, batch bigint, drop string"
+    (batch.withColumn("drop", file_parts(F.col("file_path"))[0]).withColumn("batch", F.lit(epoch))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch", "drop").parquet(kept_in))
+    kept = batch.sparkSession.read.schema(schema).parquet(kept_in)
+    touched = kept.where(F.col("batch") == epoch).select("drop").distinct()
+    return kept.join(touched, "drop", "left_semi").select("file_path", "line_no", "line")
+
+
 def start_drop_load(lines_stream: DataFrame, root: str, checkpoint: str,
                     database_prefix: str = "", trigger: dict | None = None) -> StreamingQuery:
     """Load each micro-batch of landing lines into ``root``; the journal is the load report."""
     spark = lines_stream.sparkSession
-    arrived, lines = f"{root}/_arrived", "file_path string, line_no bigint, line string"
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        drop = file_parts(F.col("file_path"))[0]
-        (batch.withColumn("drop", drop).withColumn("batch", F.lit(epoch)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch", "drop").parquet(arrived))
-        kept = spark.read.schema(f"{lines}, batch bigint, drop string").parquet(arrived)
-        touched = kept.where(F.col("batch") == epoch).select("drop").distinct()
-        ld.load_directory(spark, kept.join(touched, "drop", "left_semi").select(*batch.columns), root,
+        ld.load_directory(spark, arrivals(batch, epoch, f"{root}/_arrived"), root,
                           replace=True, database_prefix=database_prefix)
 
     return (lines_stream.writeStream.foreachBatch(sink)

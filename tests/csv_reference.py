@@ -7,10 +7,15 @@ def parse_file(lines):
     Returns ``(record_no, text, fields)`` per record; blank lines outside quotes are no record
     and a single NULL line is a zero-byte file.
     """
+    return parse_whole(lines)[0]
+
+
+def parse_whole(lines):
+    """The records of a file, and whether it ends inside quotes; an unfinished record is the last one."""
     if len(lines) == 1 and lines[0] is None:
-        return []
+        return [], False
     text = "".join((line or "") + "\n" for line in lines)
-    out, i, n, rec_no = [], 0, len(text), 0
+    out, i, n, rec_no, inq = [], 0, len(text), 0, False
     while i < n:
         start = i
         fields, cur, inq, field_start = [], [], False, True
@@ -52,4 +57,4 @@ def parse_file(lines):
         fields.append("".join(cur))
         rec_no += 1
         out.append((rec_no, record, fields))
-    return out
+    return out, inq

@@ -5,7 +5,7 @@ from collections import defaultdict
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
-from csv_reference import parse_file
+from csv_reference import parse_whole
 
 MANIFEST = "INFORMATION_SCHEMA.csv"
 TOKENS = {"NA", "N/A", "NaN", "NULL"}
@@ -50,14 +50,17 @@ def analyse(lines):
     files = defaultdict(list)
     for path, _, line in sorted(lines, key=lambda r: (r[0], r[1])):
         files[path].append(line)
-    drops = defaultdict(dict)
+    drops, unfinished = defaultdict(dict), set()
     for path, ls in files.items():
         drop, name = re.match(r"^inbox/([^/]+)/(.*)$", path).groups()
-        drops[drop][name] = parse_file(ls)
+        drops[drop][name], breaks_off = parse_whole(ls)
+        if breaks_off:
+            unfinished.add((drop, name))
+            drops[drop][name].pop()
     report, rows = {}, defaultdict(list)
     for drop, fs in drops.items():
         man = fs.get(MANIFEST)
-        valid = bool(man) and all(len(r[2]) == 5 for r in man)
+        valid = bool(man) and all(len(r[2]) == 5 for r in man) and (drop, MANIFEST) not in unfinished
         decl = defaultdict(list)
         if valid:
             seen = set()
@@ -89,6 +92,9 @@ def analyse(lines):
                 report[(drop, ns, table)] = ("missing", None, 0)
                 continue
             recs = fs[name]
+            if (drop, name) in unfinished:
+                report[(drop, ns, table)] = ("malformed", max(len(recs) - 1, 0), 0)
+                continue
             if len(recs) <= 1:
                 report[(drop, ns, table)] = ("empty", 0, 0)
                 continue
