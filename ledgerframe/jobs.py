@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.text import currency, report_line
-from .operators import history, ledger, reports
-from .sources.tables import read_table
+from .operators import history, ledger, relations, reports, transfers
+from .plans import clustering
+from .session import run_folder
+from .sources.tables import read_ledger, read_table
 
 
 def _t(spark, folder, *names):
@@ -117,6 +119,24 @@ def product_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_overlap(c, lo)
 
 
+def match_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Withdrawals and the deposits of the same amount that follow elsewhere within three days."""
+    return transfers.match_transfers(read_table(spark, folder, "checking"), read_table(spark, folder, "transactions"))
+
+
+def key_relations(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns of the ledger that refer to key columns."""
+    return relations.key_relations(read_ledger(spark, folder))
+
+
+def clustered_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the transactions clustered by account and date; one row per file with its ranges."""
+    path = run_folder(spark, "clustered_transactions")
+    clustering.write_clustered(read_table(spark, folder, "transactions"), path, "account_guid", "post_date")
+    return clustering.file_ranges(spark, path, "account_guid", "post_date").toDF(
+        "file", "rows", "first_account", "last_account", "first_date", "last_date")
+
+
 # -- SQL, export and external databases ----------------------------------------------------------
 LEDGER_SUMMARY_SQL = """
 WITH net AS (
@@ -169,7 +189,7 @@ def sql_over_loaded(spark: SparkSession, folder: str) -> DataFrame:
 def report_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the three reports as text files; returns their lines."""
     from .plans import export
-    from .session import materialize, run_folder
+    from .session import materialize
 
     od = overdrawn_checking(spark, folder)
     op = overpaid_loans(spark, folder)
