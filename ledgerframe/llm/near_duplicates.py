@@ -20,8 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.components import components
 from ledgerframe.llm.words import Words, chain, mix, word_slices
+from ledgerframe.operators.components import components
 from ledgerframe.session import materialize
 
 SHINGLE = 5

@@ -5,9 +5,9 @@ import random
 import numpy as np
 import pytest
 
-from ledgerframe.llm.components import components
 from ledgerframe.llm.decontaminate import align, leaks, limit
 from ledgerframe.llm.vector_search import nearest
+from ledgerframe.operators.components import components
 
 
 def words(rng, n):
