@@ -68,7 +68,7 @@ def duplicate_members(members: DataFrame) -> DataFrame:
     names = rows.groupBy("dob", "name").agg(F.min("member_guid").alias("guid"))
     same = rows.join(names, ["dob", "name"]).select(F.col("member_guid").alias("a"), F.col("guid").alias("b"))
 
-    short = (names.where((F.length("name") >= SHARE) & (F.length("name") <= LONG))
+    short = (names.where((F.length("name") >= SHARE - 1) & (F.length("name") <= LONG))
              .mapInPandas(_pieces, "dob date, name string, guid string, own array<string>, possible array<string>"))
     side = [short.select("dob", F.explode(column).alias("piece"), F.struct("name", "guid").alias(as_))
             for column, as_ in (("own", "a"), ("possible", "b"))]
