@@ -3,11 +3,14 @@
 A document is the set of its 5-word shingles. Several independent trees branch the documents by
 their minwise shingles: two documents with similarity s choose the same branch with probability s.
 Documents that meet in a node are compared by their sketches, and links are confirmed on the full
-sets. A node that is too large to compare branches again by further minwise shingles.
+sets. A node that is too large to compare branches again by further minwise shingles, into 4/3
+children on average: documents that are similar enough for a link stay together in one child, and
+crowds of less similar ones get smaller with every level.
 
 Copies never blow this up. Equal sets are one class from the start. Then each node's documents are
-compared with one of them only, which joins the bulk of every group, and after that only
-nodes that still hold different groups are searched, between the groups.
+compared with one of them only, the one most like the others, which joins the bulk of every group.
+After that only nodes that still hold different groups are searched, between the groups. Full sets
+are made and moved only for documents whose sketches promise a link.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.words import Words, chain, mix, word_slices
@@ -26,16 +29,15 @@ from ledgerframe.session import materialize
 
 SHINGLE = 5
 # Minwise values of a sketch. The first TREES of them plant the trees: at similarity 0.75 two
-# documents miss each other in all of these once in 65,000 times. Each further level sends the
-# documents of a crowded node into two smaller ones, by two of the level's CHOICE values that the
-# node picks for itself. A pair that meets only in crowded nodes is missed once in 7,000 times after
-# one such level and once in 2,000 times after all of them (simulated), and a crowd hardly grows.
+# documents miss each other in all of these once in 65,000 times. A crowded node starts SUBTREES
+# trees of its own, which branch by the other values.
 SKETCH = 64
 TREES = 8
-LEVELS = 5
-CHOICE = (SKETCH - TREES) // (LEVELS - 1)
-# Documents outside a node's largest group that are compared without branching again.
-SMALL = 512
+SUBTREES = 4
+LEVELS = 9
+# Documents outside a node's largest group from which on the node is crowded, and those in a block.
+SMALL = 1024
+BLOCK = 512
 # Sketches of two sets with similarity 0.75 agree in fewer places than this once in 30,000 times.
 AGREE = 34
 
@@ -117,21 +119,32 @@ def _joining(rows: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def _promising(rows: pd.DataFrame) -> pd.DataFrame:
+    """The rows of one cell whose sketches come close to that of another group."""
+    group, outside = rows["group"].to_numpy(), rows["outside"].to_numpy()
+    sketch, found = np.stack(rows["sketch"].to_numpy()), np.zeros(len(rows), bool)
+    for i in np.flatnonzero(outside):
+        near = ((sketch == sketch[i]).sum(axis=1) >= AGREE) & (group != group[i])
+        found |= near
+        found[i] |= near.any()
+    return rows.loc[found, ["id", "group", "outside", "cell"]]
+
+
 def _branch(rows: DataFrame, level: int) -> DataFrame:
     """Send each row (node, id, sketch) to the children that its sketch chooses.
 
     Crowded nodes pick their places in the sketch by their own keys. If all used the same ones, a
     pair that differs there would be missed in every tree at once.
     """
-    places = F.sequence(F.lit(0), F.lit(TREES - 1))
     if level:
-        one = F.pmod(F.xxhash64("node", F.lit(level)), F.lit(CHOICE))
-        step = 1 + F.pmod(F.xxhash64(F.lit(level), "node"), F.lit(CHOICE - 1))
-        places = F.transform(F.array(one, (one + step) % CHOICE),
-                             lambda p: (p + TREES + (level - 1) * CHOICE).cast("int"))
-    return (rows.select("node", "id", "sketch", F.explode(places).alias("place"))
-            .select(F.xxhash64("node", F.lit(level), "place", F.get("sketch", F.col("place")))
-                    .alias("node"), "id"))
+        # Each subtree has one child for certain, and a second one in a third of all nodes.
+        ways = F.filter(F.sequence(F.lit(0), F.lit(2 * (SUBTREES if level == 1 else 1) - 1)), lambda way: (
+            (way % 2 == 0) | (F.pmod(F.xxhash64("node", way, F.lit("second")), F.lit(3)) == 0)))
+        place = TREES + F.pmod(F.xxhash64("node", "way", F.lit("place")), F.lit(SKETCH - TREES)).cast("int")
+    else:
+        ways, place = F.sequence(F.lit(0), F.lit(TREES - 1)), F.col("way")
+    return (rows.select("node", "id", "sketch", F.explode(ways).alias("way"))
+            .select(F.xxhash64("node", F.lit(level), "way", F.get("sketch", place)).alias("node"), "id"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -164,8 +177,8 @@ def _dealt(rows: DataFrame) -> DataFrame:
     The largest group and the outsiders are cut into blocks; each block of outsiders meets every
     block of the largest group and every block of outsiders.
     """
-    inner = F.ceil(F.col("inner") / (4 * SMALL)).cast("int")
-    outer = F.ceil(F.col("outer") / SMALL).cast("int")
+    inner = F.ceil(F.col("inner") / (4 * BLOCK)).cast("int")
+    outer = F.ceil(F.col("outer") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), F.when(F.col("outside"), outer).otherwise(inner)).cast("int")
     spread = rows.withColumn("own", own).select(
         "id", "group", "outside", "node", "own",
@@ -197,22 +210,29 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
                            .select(F.col("doc_id").alias("id"), "n_shingles", "sketch"), "sketches")
 
     rows = _branch(sketches.withColumn("node", F.lit(0)), 0)
-    # Each node compares with a document of its own choice, so a large group gets many such centres.
-    turn = F.xxhash64("node").bitwiseAND(F.lit(2**62 - 1))
-    shared = (rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"),
-                                       F.min(F.col("id").bitwiseXOR(turn)).alias("least"))
-              .select("node", "n", F.col("least").bitwiseXOR(turn).alias("first")))
-    nodes = materialize(rows.join(shared.where("n > 1"), "node"), "nodes")
-    sets = materialize(texts.join(nodes.select(F.col("id").alias("doc_id")).distinct(), "doc_id",
-                                  "left_semi").mapInPandas(_sets, "id long, keys array<long>"), "keys")
+    sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    nodes = materialize(rows.join(sizes, "node"), "nodes")
+    # A document in the largest nodes of all trees is the most like the others. Among several such, each
+    # node picks its own, so a large group gets many centres.
+    common = nodes.groupBy("id").agg(F.sum("n").alias("common"))
+    centre = F.max(F.struct("common", F.xxhash64("node", "id"), "id"))
+    nodes = materialize(nodes.join(nodes.join(common, "id").groupBy("node").agg(centre.alias("top"))
+                                   .select("node", F.col("top.id").alias("first")), "node"), "nodes")
+
+    def sets_of(ids: DataFrame) -> DataFrame:
+        wanted = ids.select(F.col("id").alias("doc_id")).distinct()
+        return materialize(texts.join(wanted, "doc_id", "left_semi").mapInPandas(_sets, "id long, keys array<long>"),
+                           "keys")
 
     side = [sketches.select(F.col("id").alias(c), F.col("n_shingles").alias(f"n_{c}"),
                             F.col("sketch").alias(f"sketch_{c}")) for c in "ab"]
-    first = (nodes.where("id <> first").select(F.least("first", "id").alias("a"), F.greatest("first", "id").alias("b"))
-             .distinct().join(side[0], "a").join(side[1], "b")
-             .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-             .where(_agreement("sketch_a", "sketch_b") >= AGREE).select("a", "b"))
-    links = materialize(_confirmed(first, sets, percent), "first-links")
+    first = materialize(
+        nodes.where("id <> first").select(F.least("first", "id").alias("a"), F.greatest("first", "id").alias("b"))
+        .distinct().join(side[0], "a").join(side[1], "b")
+        .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+        .where(_agreement("sketch_a", "sketch_b") >= AGREE).select("a", "b"), "first-pairs")
+    links = materialize(_confirmed(first, sets_of(first.select(F.explode(F.array("a", "b")).alias("id"))), percent),
+                        "first-links")
     groups = materialize(components(links), "groups")
 
     def grouped(some: DataFrame) -> DataFrame:
@@ -226,21 +246,26 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         large = materialize(large, "large")
         if large.isEmpty():
             break
-        small, large = _cells(grouped(_branch(
-            large.select("node", "id").join(sketches, "id"), level).distinct()))
+        small, large = _cells(grouped(_branch(large.select("node", "id").join(sketches, "id"), level)))
         cells.append(materialize(_dealt(small), "cells"))
     cells.append(materialize(_dealt(large), "cells"))
     dealt = reduce(DataFrame.unionByName, cells)
-    # A bucket takes many cells, since most are tiny.
-    buckets = 1 + dealt.count() // 10_000
+
+    def by_cell(rows: DataFrame) -> GroupedData:
+        # A bucket takes many cells, since most are tiny.
+        return rows.groupBy(F.pmod("cell", F.lit(1 + dealt.count() // 10_000)).alias("bucket"))
+
+    def promising(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([_promising(cell) for _, cell in rows.groupby("cell")])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = [link for _, cell in rows.groupby("cell") for link in _joining(cell, percent)]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    between = (dealt.join(sketches.select("id", "sketch"), "id").join(sets, "id")
-               .groupBy(F.pmod("cell", F.lit(buckets)).alias("bucket"))
-               .applyInPandas(compare, "a long, b long"))
+    own = sketches.select("id", "sketch")
+    close = materialize(by_cell(dealt.join(own, "id")).applyInPandas(
+        promising, "id long, group long, outside boolean, cell long"), "promising")
+    between = by_cell(close.join(own, "id").join(sets_of(close), "id")).applyInPandas(compare, "a long, b long")
     links = links.unionByName(between)
 
     joined = components(links)

@@ -53,6 +53,7 @@ ODD = [(1, None), (2, ""), (3, " \n\t"), (4, "Two words"), (5, "two  WORDS"), (6
 def test_links_like_a_comparison_of_all_pairs(spark, monkeypatch, small):
     """A low limit for small nodes makes ordinary ones take the way of crowded nodes."""
     monkeypatch.setattr(nd, "SMALL", small)
+    monkeypatch.setattr(nd, "BLOCK", small)
     rng, texts, passage = random.Random(5), list(ODD), [f"shared{i}" for i in range(60)]
     for group in range(12):
         words = [f"w{rng.randrange(4000)}" for _ in range(rng.choice([20, 80, 200]))]
@@ -65,6 +66,7 @@ def test_links_like_a_comparison_of_all_pairs(spark, monkeypatch, small):
 def test_pairs_that_meet_only_in_crowded_nodes(spark, monkeypatch):
     """Most of each text is a passage that all share, so many pairs choose no branch of their own."""
     monkeypatch.setattr(nd, "SMALL", 50)
+    monkeypatch.setattr(nd, "BLOCK", 50)
     passage, texts = [f"shared{i}" for i in range(84)], []
     for pair in range(250):
         own = [f"own{pair}.{i}" for i in range(18)]
@@ -86,6 +88,31 @@ def test_crowded_nodes_miss_different_pairs(spark):
         assert met >= 1995
 
 
+def test_work_grows_with_a_crowd_and_not_with_its_square(spark, monkeypatch):
+    """Edited copies of one text, most of them too different from each other for a link."""
+    monkeypatch.setattr(nd, "SMALL", 60)
+    monkeypatch.setattr(nd, "BLOCK", 60)
+    rng, store, rows = random.Random(3), nd.materialize, []
+
+    def counted(df, name, *by):
+        stored = store(df, name, *by)
+        if name == "cells":
+            rows[-1] += stored.count()
+        return stored
+
+    monkeypatch.setattr(nd, "materialize", counted)
+    words = [f"w{i}" for i in range(200)]
+    texts = [(i, edited(rng, words, rng.choice([2, 8, 14, 20]))) for i in range(1600)]
+    for some in (texts[:800], texts):
+        rows.append(0)
+        got = found(spark, some)
+        if len(some) == 800:
+            groups = {i: r[1] for i, r in expected(some).items()}
+            assert sum(got[i][1] == g for i, g in groups.items()) >= 0.99 * len(some)
+    # Larger crowds take more levels, so a little more than twice as many rows; all pairs would be four times.
+    assert rows[1] <= 3 * rows[0]
+
+
 def test_very_long_text_and_its_copy(spark):
     rng = random.Random(1)
     words = [f"w{rng.random()}" for _ in range(150_000)]
