@@ -7,7 +7,6 @@ language stay below, which is read from texts that the models have not seen.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 import numpy as np
@@ -21,7 +20,6 @@ from ledgerframe.llm.words import Words, distinct, encoded, word_slices, words
 
 ORDER = 5
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 class LanguageModel:
@@ -63,7 +61,7 @@ class LanguageModel:
         ``score`` is the winner's share of the evidence, of which a text carries no more than 40
         symbols' worth. A missing text and one without a letter are ``und`` with score 0.
         """
-        blank = np.array([not isinstance(t, str) or not _LETTER.search(t) for t in texts], bool)
+        blank = np.array([not isinstance(t, str) or not any(map(str.isalpha, t)) for t in texts], bool)
         if not self.langs:
             blank[:] = True
             return pd.DataFrame({"lang": UNKNOWN, "score": np.zeros(len(blank)),

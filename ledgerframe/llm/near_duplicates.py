@@ -220,7 +220,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
                                    .select("node", F.col("top.id").alias("first")), "node"), "nodes")
 
     def sets_of(ids: DataFrame) -> DataFrame:
-        wanted = ids.select(F.col("id").alias("doc_id")).distinct()
+        # Stored, so that Spark knows how few they are and does not move all texts to meet them.
+        wanted = materialize(ids.select(F.col("id").alias("doc_id")).distinct(), "wanted")
         return materialize(texts.join(wanted, "doc_id", "left_semi").mapInPandas(_sets, "id long, keys array<long>"),
                            "keys")
 

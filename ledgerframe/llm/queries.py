@@ -36,16 +36,15 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def with_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` and their toxicity ``score``, learned from those outside the held-out third."""
-    model = fit_toxicity(docs.where(_fold(3) != 1), labels)
-    return docs.withColumn("score", toxicity_of(model)("text"))
+def learned_toxicity(docs: DataFrame, labels: DataFrame) -> Column:
+    """Toxicity of the column text, learned from the documents outside the held-out third."""
+    return toxicity_of(fit_toxicity(docs.where(_fold(3) != 1), labels))("text")
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, and whether it counts as toxic."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return (with_toxicity(docs, read_table(spark, folder, "labels"))
+    return (docs.withColumn("score", learned_toxicity(docs, read_table(spark, folder, "labels")))
             .select("doc_id", (_fold(3) == 1).alias("held_out"), "score",
                     (F.col("score") >= TOXIC).cast("int").alias("predicted")))
 

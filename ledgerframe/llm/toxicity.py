@@ -96,7 +96,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2000,
     driver; that bounds the model, which is sent to the executors. Without usable labels every
     text scores low.
     """
-    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    # Labels of other documents do not even count towards the shares of the sample.
+    known = (labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+             .join(docs.select("doc_id"), "doc_id", "left_semi"))
     chosen = F.broadcast(per_label(known, "toxic", "doc_id", per_class))  # bounded by per_class
     sample = (docs.select("doc_id", "text").join(chosen, "doc_id")
               .where(F.length("text") <= longest).select("doc_id", "text", "toxic").toPandas()

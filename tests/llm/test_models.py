@@ -51,6 +51,24 @@ def test_toxicity_of_texts_not_seen(spark):
     assert docs.select(without("text").alias("s")).where("s >= 0.7").count() == 0
 
 
+def test_labels_of_other_documents_change_nothing(spark):
+    rng = random.Random(12)
+    docs = spark.createDataFrame([(i, sentence(rng, "aa") + " slur" * (i % 2)) for i in range(120)], "doc_id long, text string")
+    labels = [(i, i % 2) for i in range(120)]
+    scores = []
+    for more in ([], [(i, 1) for i in range(1000, 9000)]):
+        model = fit_toxicity(docs, spark.createDataFrame(labels + more, "doc_id long, toxic int"), per_class=30)
+        scores.append(docs.select(toxicity_of(model)("text")).collect())
+    assert scores[0] == scores[1]
+
+
+def test_signs_that_are_no_letters_have_no_language(spark):
+    rng = random.Random(13)
+    docs = spark.createDataFrame([(i, sentence(rng, "aa"), "xx") for i in range(60)], "doc_id long, text string, lang string")
+    odd = spark.createDataFrame([("\u00bd \u00b2 \u32bf 12 _",), ("\u00aa",)], "text string")
+    assert [r[0].lang for r in odd.select(language_of(fit_languages(docs))("text")).collect()] == ["und", "xx"]
+
+
 def test_language_of_texts_not_seen(spark):
     rng = random.Random(4)
     rows = [(i, sentence(rng, lang, 12), lang) for i in range(300) for lang in [rng.choice(["aa", "bb"])]]

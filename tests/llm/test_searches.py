@@ -109,7 +109,9 @@ def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
              (303, "password=abcdefgh1 " + " ".join(words(rng, 30)), "en", "s", 1)]
     folder = str(tmp_path)
     for name, data, schema in (
-            ("documents", rows, "doc_id long, text string, lang string, source string, n_chars long"),
+            ("documents", [(*r, r[0] / 2, f"blob {r[0]}", [r[0]]) for r in rows],
+             "doc_id long, text string, lang string, source string, n_chars long, score double, blob string, "
+             "findings array<long>"),
             ("labels", labels, "doc_id long, quality int, toxic int"), ("benchmark", [(1, item)], "item_id long, text string")):
         spark.createDataFrame(data, schema).write.parquet(f"{folder}/{name}.parquet")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
@@ -118,8 +120,13 @@ def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
         assert docs.columns == before, name
         docs.write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
+    assert all((r.score, r.blob, r.findings) == (r.doc_id / 2, f"blob {r.doc_id}", [r.doc_id]) for r in docs.collect())
     kept = {r.doc_id: r.text for r in docs.collect()}
     clean = {i for i in range(200) if i % 5}
     assert len(clean - set(kept)) <= 4 and not {0, 5, 10, 300, 301} & set(kept) and 302 in kept
     assert kept[303].startswith("[secret] ")
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == set(kept)
+    docs.limit(0).write.parquet(f"{folder}/none/documents.parquet")
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{folder}/none/{name}.parquet")
+    assert corpus_pipeline.run(spark, f"{folder}/none").count() == 0
