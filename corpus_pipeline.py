@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what its predecessor kept, stored as Parquet, and all but the last return the columns
-of documents.
+of documents, whatever other columns these have. A document without a text counts as empty: it stays, and
+is packed as its end alone. No documents give no sequences.
 """
 
 from __future__ import annotations
@@ -12,16 +13,15 @@ from pyspark.sql import functions as F
 from ledgerframe.llm.decontaminate import leaks
 from ledgerframe.llm.near_duplicates import near_duplicates
 from ledgerframe.llm.packing import pack
-from ledgerframe.llm.queries import TOXIC, tokenizer_path, with_toxicity
+from ledgerframe.llm.queries import TOXIC, learned_toxicity, tokenizer_path
 from ledgerframe.llm.secret_scan import redacted, scan
 from ledgerframe.session import materialize, run_folder
 from ledgerframe.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity models do not reject."""
-    scored = with_toxicity(docs, read_table(spark, folder, "labels"))
-    return scored.where(F.col("score") < TOXIC).select(*docs.columns)
+    """Documents that the toxicity models do not reject. Those without a text stay."""
+    return docs.where(learned_toxicity(docs, read_table(spark, folder, "labels")) < TOXIC)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,12 +38,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with a mask in place of each secret and their lengths brought up to date."""
-    found = scan(docs, run_folder(spark, "secret-ledger"))
+    # The scan adds columns, which must not meet those of the documents.
+    found = scan(docs.select("text", F.struct(*docs.columns).alias("row")), run_folder(spark, "secret-ledger"))
     masked = found.withColumn("text", redacted("text", "findings"))
-    if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.when(F.size("findings") > 0, F.length("text"))
-                                   .otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return masked.select(*docs.columns)
+    changed = {"text": F.col("text"), "n_chars": F.when(F.size("findings") > 0, F.length("text"))
+               .otherwise(F.col("row")["n_chars"]).cast(docs.schema["n_chars"].dataType)
+               if "n_chars" in docs.columns else None}
+    return masked.select(*[(changed[c] if c in changed else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
