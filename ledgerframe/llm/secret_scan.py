@@ -9,13 +9,15 @@ functions.
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LEDGER = "blob string, scanned array<string>, findings array<struct<rule:string,start:int,end:int>>"
+LEDGER = ("blob string, scanned array<string>, "
+          "matches array<struct<rule:string,marks:array<struct<gap:int,size:int,counts:boolean>>>>")
+# Characters of the blocks that a text is cut into for masking.
+BLOCK = 1000
 
 
 class Rule(NamedTuple):
@@ -54,37 +56,48 @@ RULES = (
 )
 
 
-def _found(text: str, rule: Rule) -> Column:
-    """Spans of the rule's leftmost, non-overlapping matches in code points.
+def _matches(text: str, rule: Rule) -> Column:
+    """The rule's leftmost, non-overlapping matches: for each, the characters between it and the match
+    before, its own length, and whether it counts. Nothing if there is no match.
 
-    The text between the matches tells where they are.
+    Distances instead of positions let one pass over the text serve all its matches.
     """
     pattern = F.lit(rule.pattern)
-    whole = F.regexp_extract_all(text, pattern, F.lit(0))
-    tested = F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.group else whole
+    whole = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length)
+    tested = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length) if rule.group else whole
     gaps = F.transform(F.split(text, rule.pattern, -1), F.length)
-    sizes = F.transform(whole, F.length)
+    marks = F.transform(F.arrays_zip(F.slice(gaps, F.lit(1), F.size(whole)).alias("gap"), whole.alias("size"),
+                                     tested.alias("tested")),
+                        lambda m: F.struct(m["gap"].alias("gap"), m["size"].alias("size"),
+                                           (m["tested"] >= rule.least).alias("counts")))
+    return F.when(F.col(text).rlike(rule.pattern), F.struct(F.lit(rule.name).alias("rule"), marks.alias("marks")))
 
-    def total(lengths: Column, n: Column) -> Column:
-        return F.aggregate(F.slice(lengths, F.lit(1), n), F.lit(0), lambda a, x: a + x)
 
-    def span(size: Column, i: Column) -> Column:
-        start = total(gaps, i + 1) + total(sizes, i)
-        return F.struct(F.lit(rule.name).alias("rule"), start.alias("start"),
-                        (start + size).alias("end"), F.element_at(tested, i + 1).alias("tested"))
-
-    spans = F.filter(F.transform(sizes, span), lambda s: F.length(s["tested"]) >= rule.least)
-    bare = F.transform(spans, lambda s: F.struct(s["rule"].alias("rule"), s["start"].alias("start"),
-                                                 s["end"].alias("end")))
-    return F.when(F.col(text).rlike(rule.pattern), bare)
+def _placed(ledger: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """The findings of every content in the ledger, from running totals over the distances."""
+    names = F.array(*[F.lit(r.name) for r in rules])
+    # Partitioned once, for the windows as well. A content that was scanned twice has the same matches.
+    each = (ledger.select("blob", F.explode("matches").alias("one")).select("blob", "one.rule", "one.marks")
+            .withColumn("place", F.array_position(names, F.col("rule")) - 1).where("place >= 0")
+            .repartition("blob").groupBy("blob", "place").agg(F.first("marks").alias("marks")))
+    so_far = Window.partitionBy("blob", "place").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("blob").orderBy("start", "place").rowsBetween(Window.unboundedPreceding, -1)
+    kind = F.element_at(F.array(*[F.lit(r.kind) for r in rules]), (F.col("place") + 1).cast("int"))
+    found = (each.select("blob", "place", F.posexplode("marks").alias("nth", "mark"))
+             .withColumn("end", F.sum(F.col("mark.gap") + F.col("mark.size")).over(so_far).cast("int"))
+             .where("mark.counts").withColumn("start", F.col("end") - F.col("mark.size"))
+             .withColumn("clear", F.coalesce(F.max("end").over(before), F.lit(0))))
+    return found.groupBy("blob").agg(F.array_sort(F.collect_list(F.struct(
+        "start", F.col("place").cast("int").alias("place"), "end", kind.alias("kind"), "clear"))).alias("findings"))
 
 
 def scan(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` (with a column text) and their ``findings``, ordered by start, then by rule.
 
     ``ledger`` is a folder that this function creates, reads and appends to. A finding has kind,
-    start and end (exclusive) in code points. A missing text counts as empty. Columns of ``docs``
-    named blob or findings are replaced.
+    start and end (exclusive) in code points, and ``clear``, where the text begins that no earlier
+    finding covers. A missing text counts as empty. Columns of ``docs`` named blob or findings are
+    replaced.
     """
     spark = docs.sparkSession
     spark.createDataFrame([], LEDGER).write.mode("append").parquet(ledger)
@@ -98,23 +111,11 @@ def scan(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataF
     missing = F.array_except(names, F.coalesce("done", F.array().cast("array<string>")))
     todo = (contents.join(done, "blob", "left").withColumn("scanned", missing)
             .where(F.size("scanned") > 0))
-    none = F.array().cast("array<struct<rule:string,start:int,end:int>>")
-    each = [F.coalesce(F.when(F.array_contains("scanned", r.name), _found("text", r)), none)
-            for r in rules]
-    todo.select("blob", "scanned", F.concat(*each).alias("findings")).write.mode("append").parquet(ledger)
-
-    place = {r.name: i for i, r in enumerate(rules)}
-    order = reduce(lambda rest, r: F.when(F.col("one.rule") == r, place[r]).otherwise(rest), place,
-                   F.lit(len(place)))
-    kind = F.substring_index("one.rule", "@", 1)
-    current = (spark.read.schema(LEDGER).parquet(ledger)
-               .select("blob", F.explode("findings").alias("one"))
-               .where(F.col("one.rule").isin(list(place)))
-               .groupBy("blob").agg(F.array_sort(F.collect_set(F.struct(
-                   F.col("one.start").alias("start"), order.alias("place"), F.col("one.end").alias("end"),
-                   kind.alias("kind")))).alias("findings")))
-    empty = F.array().cast("array<struct<start:int,place:int,end:int,kind:string>>")
-    return (versions.join(current, "blob", "left")
+    each = [F.when(F.array_contains("scanned", r.name), _matches("text", r)) for r in rules]
+    todo.select("blob", "scanned", F.array_compact(F.array(*each)).alias("matches")).write.mode("append").parquet(ledger)
+
+    empty = F.array().cast("array<struct<start:int,place:int,end:int,kind:string,clear:int>>")
+    return (versions.join(_placed(spark.read.schema(LEDGER).parquet(ledger), rules), "blob", "left")
             .withColumn("findings", F.coalesce("findings", empty)))
 
 
@@ -125,15 +126,25 @@ def span_list(findings: Column) -> Column:
 
 
 def redacted(text: str, findings: str, mask: str = "[secret]") -> Column:
-    """The text with each finding, or run of overlapping findings, replaced by ``mask``."""
-    begin = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+    """The text with each finding, or run of overlapping findings, replaced by ``mask``.
 
-    def step(done: Column, one: Column) -> Column:
-        between = F.substring(F.col(text), done["at"] + 1, one["start"] - done["at"])
-        more = F.when(one["start"] >= done["at"], F.concat(between, F.lit(mask))).otherwise("")
-        return F.struct(F.concat(done["out"], more).alias("out"),
-                        F.greatest(done["at"], one["end"]).alias("at"))
-
-    whole = F.aggregate(findings, begin, step, lambda done: F.concat(
-        done["out"], F.substring(F.col(text), done["at"] + 1, F.length(text))))
+    The text is cut into blocks once, and each piece between findings is taken from its own blocks, so
+    that the work grows with the text and the number of findings, not with their product.
+    """
+    blocks = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+    def masked(parts: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            first = F.floor(start / BLOCK).cast("int")
+            count = F.floor((end - 1) / BLOCK).cast("int") - first + 1
+            own = F.array_join(F.slice(parts, first + 1, F.greatest(count, F.lit(0))), "")
+            return F.when(end > start, F.substring(own, start % BLOCK + 1, end - start)).otherwise("")
+
+        kept = F.transform(findings, lambda one: F.when(
+            one["start"] >= one["clear"], F.concat(piece(one["clear"], one["start"]), F.lit(mask))).otherwise(""))
+        last = F.array_max(F.transform(findings, lambda one: one["end"]))
+        return F.concat(F.array_join(kept, ""), piece(last, F.length(text)))
+
+    # A lambda's argument is computed once, however often its body uses it.
+    whole = F.element_at(F.transform(F.array(blocks), masked), 1)
     return F.when(F.size(findings) > 0, whole).otherwise(F.col(text))
