@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import history, reports
+from .operators import history
 from .plans import load as ld
 from .plans import quarantine
 from .plans.changes import refresh_changes as changes_of
 from .plans.drops import Drops
 from .plans.proposal import propose_manifest as proposal_of
 from .plans.proposal import write_manifest
+from .plans.standing import KEYS, POSTINGS, ledger_reports, merge_drops, standing_tables
 from .session import materialize, run_folder
 from .sources.landing import MANIFEST_NAME, file_parts
 from .sources import manifest as mf
@@ -275,24 +276,19 @@ def drop_reports(spark: SparkSession, folder: str) -> DataFrame:
     tables = {}
     for t in ("members", "accounts", "checking", "loans", "transactions"):
         tables[t] = ld.namespace_table(spark, root, LEDGER_NAMESPACE, t, _prefix(root))
-    by = ("drop",)
-    od = reports.overdrawn_checking(tables["members"], tables["accounts"], tables["checking"],
-                                    tables["transactions"], by)
-    op = reports.overpaid_loans(tables["members"], tables["accounts"], tables["loans"],
-                                tables["transactions"], by)
-    ta = reports.total_assets(tables["loans"], tables["transactions"], by, scopes=valid)
-    rows = (od.select("drop", F.lit("overdrawn").alias("report"), "first_name", "last_name",
-                      F.col("current_balance").alias("amount"))
-            .unionByName(op.select("drop", F.lit("overpaid").alias("report"), "first_name",
-                                   "last_name", F.col("overpaid_amount").alias("amount")))
-            .unionByName(ta.select("drop", F.lit("assets").alias("report"),
-                                   F.lit(None).cast("string").alias("first_name"),
-                                   F.lit(None).cast("string").alias("last_name"),
-                                   F.col("total_institution_assets").alias("amount"))))
+    rows = ledger_reports(tables, ("drop",), valid)
     rows.write.partitionBy("drop").parquet(f"{root}/_drop_reports")
     return spark.read.schema(rows.schema).parquet(f"{root}/_drop_reports").select(*rows.columns)
 
 
+def standing_ledger_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the daily drops, merge them into one standing ledger and run the three reports on it."""
+    root, _ = _load(spark, folder, "standing_ledger", "daily_lines")
+    loaded = {t: ld.namespace_table(spark, root, LEDGER_NAMESPACE, t, _prefix(root)) for t in [*KEYS, POSTINGS]}
+    merge_drops(spark, f"{root}/_standing", loaded)
+    return ledger_reports(standing_tables(spark, f"{root}/_standing"))
+
+
 def unterminated_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """CSV files of the daily drops that break off inside quotes, and where."""
     records = Drops(read_table(spark, folder, "daily_lines")).records

@@ -26,6 +26,7 @@ from __future__ import annotations
 import re
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -307,15 +308,45 @@ def create_declared_tables(spark: SparkSession, drops: Drops, root: str,
     return schemas
 
 
+def _names_in(spark: SparkSession, sql: str) -> list[tuple[bool, list[str], int]]:
+    """The qualified names in SQL text, as Spark's parser reads it: whether a name stands for a table (or
+    else for columns), its parts, and where in the text it begins."""
+    gateway = spark.sparkContext._gateway
+    catalyst = "org.apache.spark.sql.catalyst."
+    parts_of = {"UnresolvedRelation": lambda n: n.multipartIdentifier(), "UnresolvedAttribute": lambda n: n.nameParts(),
+                "UnresolvedStar": lambda n: n.target().get() if n.target().isDefined() else None}
+    todo, found = [spark._jsparkSession.sessionState().sqlParser().parsePlan(sql)], {}
+    while todo:
+        node = todo.pop()
+        kind = node.getClass().getSimpleName()
+        parts = parts_of[kind](node) if kind in parts_of else None
+        if parts is not None and parts.size() > 1 and node.origin().startIndex().isDefined():
+            found[node.origin().startIndex().get()] = (
+                kind == "UnresolvedRelation", [parts.apply(i).lower() for i in range(parts.size())])
+        inner = [node.children(), node.innerChildren()]
+        if is_instance_of(gateway, node, catalyst + "plans.QueryPlan"):
+            inner.append(node.expressions())
+        todo += [some.apply(i) for some in inner for i in range(some.size())]
+        if is_instance_of(gateway, node, catalyst + "expressions.PlanExpression"):
+            todo.append(node.plan())
+    return [(table, parts, start) for start, (table, parts) in found.items()]
+
+
 def run_sql(spark: SparkSession, sql: str, database_prefix: str = "") -> DataFrame:
     """Run SQL text over loaded tables named ``namespace.table``, case ignored.
 
-    The catalog holds the databases under ``database_prefix``; the text uses the plain names. An
-    empty prefix needs nothing of this: ``spark.sql`` finds the tables itself.
+    The catalog holds the databases under ``database_prefix``; the text uses the plain names. Only names of
+    tables, and of columns that are qualified by such a table, are completed. Literals, comments and aliases
+    that look the same stay. An empty prefix needs nothing of this: ``spark.sql`` finds the tables itself.
     """
-    for db in spark.catalog.listDatabases(database_prefix + "*"):
-        plain = re.escape(db.name[len(database_prefix):])
-        sql = re.sub(rf"(?i)(?<![\w.`'])`?{plain}`?(?=\s*\.)", _ident(db.name), sql)
+    if not database_prefix:
+        return spark.sql(sql)
+    held = {db.name[len(database_prefix):].lower(): db.name for db in spark.catalog.listDatabases(database_prefix + "*")}
+    names = _names_in(spark, sql)
+    tables = {tuple(parts) for is_table, parts, _ in names if is_table and len(parts) == 2 and parts[0] in held}
+    for _, parts, start in sorted(names, key=lambda n: n[2], reverse=True):
+        if tuple(parts[:2]) in tables:
+            sql = sql[:start] + re.sub(r"`[^`]*`|\w+", _ident(held[parts[0]]), sql[start:], count=1)
     return spark.sql(sql)
 
 

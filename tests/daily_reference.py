@@ -66,3 +66,27 @@ def named_postings(postings, accounts, members):
                         best = number, *values[:2]
             out.append((drop, n, owner, *best))
     return out
+
+
+def standing_reports(members, accounts, checking, loans, postings):
+    """The three reports, (report, first name, last name, amount), on the newest row of every guid."""
+    def newest(rows, key):
+        return {v[key]: v for _, _, v in sorted(rows, key=lambda r: r[:2]) if v[key] is not None}
+
+    people, owners = newest(members, "member_guid"), newest(accounts, "account_guid")
+    net = defaultdict(Decimal)
+    for _, _, p in postings:
+        net[p["account_guid"]] += p["transaction_amount"] or 0
+    out, assets = Counter(), None
+    for report, rows, opening in (("overdrawn", checking, "starting_balance"), ("overpaid", loans, "starting_debt")):
+        for guid, row in newest(rows, "account_guid").items():
+            if row[opening] is None:
+                continue
+            balance = row[opening] + net[guid]
+            owner = people.get(owners.get(guid, {}).get("member_guid"))
+            if balance < 0 and owner:
+                amount = balance if report == "overdrawn" else -balance
+                out[report, owner["first_name"], owner["last_name"], amount] += 1
+            if balance > 0 and report == "overpaid":
+                assets = (assets or 0) + balance
+    return out + Counter({("assets", None, None, assets): 1})

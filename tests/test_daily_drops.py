@@ -13,6 +13,7 @@ from csv_reference import parse_whole
 from drops_reference import MANIFEST, TOKENS, analyse
 from ledgerframe.operators import history
 from ledgerframe.plans import load as ld
+from ledgerframe.plans import standing
 from ledgerframe.plans.changes import refresh_changes
 from ledgerframe.plans.drops import Drops
 from ledgerframe.plans.proposal import propose_manifest, write_manifest
@@ -82,6 +83,39 @@ def test_names_of_versions_that_start_on_one_day(spark):
                    4: ("m", None, None), 5: ("other", None, None), 6: (None, None, None)}
 
 
+def test_reports_on_the_standing_ledger(spark, drops, lines, tmp_path):
+    _, rows = analyse(lines)
+    tables, schemas, root = [*standing.KEYS, standing.POSTINGS], ld.table_schemas(drops), str(tmp_path)
+    standing.merge_drops(spark, root, {t: drops.typed_rows("dbo", t, schemas["dbo", t]) for t in tables})
+    found = standing.ledger_reports(standing.standing_tables(spark, root))
+    assert Counter(map(tuple, found.collect())) == plain.standing_reports(*(rows["dbo", t] for t in tables))
+
+
+def test_standing_ledger_does_not_depend_on_the_order_of_drops(spark, tmp_path):
+    """Made-up drops: a later NULL hides a name, a guid comes twice in one drop, a row has none, postings repeat."""
+    members = {"d1": [("m", 1, "Ann"), ("n", 2, "Bo"), (None, 3, "Cy")], "d2": [("m", 1, "Anna"), ("m", 2, None)],
+               "d3": [("n", 1, "Bob"), ("n", 2, "Rob")]}
+    postings = {"d1": ["a", "a", None], "d2": [], "d3": ["a"]}
+
+    def merged(name, order):
+        root = str(tmp_path / name)
+        for some in order:
+            loaded = {t: spark.createDataFrame([], f"{key} string, record_no long, drop string")
+                      for t, key in standing.KEYS.items()}
+            loaded["members"] = spark.createDataFrame(
+                [(*m, d) for d in some for m in members[d]], "member_guid string, record_no long, first_name string, drop string")
+            loaded["transactions"] = spark.createDataFrame(
+                [(a, i, d) for d in some for i, a in enumerate(postings[d], 1)], "account_guid string, record_no long, drop string")
+            standing.merge_drops(spark, root, loaded)
+        tables = standing.standing_tables(spark, root)
+        return (sorted(map(tuple, tables["members"].select("member_guid", "first_name", "drop", "record_no").collect())),
+                sorted((r.drop, r.record_no, r.account_guid) for r in tables["transactions"].collect()))
+
+    expected = ([("m", None, "d2", 2), ("n", "Rob", "d3", 2)],
+                [("d1", 1, "a"), ("d1", 2, "a"), ("d1", 3, None), ("d3", 1, "a")])
+    assert merged("at once", [["d1", "d2", "d3"]]) == merged("backwards", [["d3"], ["d2", "d1"], ["d3", "d1"]]) == expected
+
+
 def plain_types(lines):
     files, values = defaultdict(list), defaultdict(list)
     for path, _, line in sorted(lines, key=lambda r: r[:2]):

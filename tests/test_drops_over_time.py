@@ -130,14 +130,32 @@ def test_folder_of_files_with_either_line_end(spark, place, tmp_path):
     assert found.first()[0] == 2
 
 
-def test_drop_that_streams_in_by_pieces(spark, place, tmp_path):
+def test_sql_names_tables_and_nothing_else(spark, place):
+    ld.load_directory(spark, lines(spark, a=FIRST, b=SECOND), place[0], database_prefix=place[1])
+    text = """WITH p AS (SELECT 'see crm.people' AS note, crm.People.id, people.last FROM `crm`.PEOPLE) -- crm.people
+              SELECT crm.note, crm.id AS key, (SELECT count(crm.people.id) FROM crm . people) AS n, q.*
+              FROM p crm JOIN (SELECT crm.people.* FROM crm.people) q ON q.id = crm.id
+              WHERE EXISTS (SELECT 1 FROM CRM.people o WHERE o.id = crm.id AND o.first = 'Ada')"""
+    found = ld.run_sql(spark, text, place[1]).select("note", "key", "n", "first").collect()
+    assert [tuple(r) for r in found] == [("see crm.people", "1", 2, "Ada")]
+
+
+def test_streamed_drop_is_loaded_once_when_all_its_files_are_there(spark, place, tmp_path, monkeypatch):
     landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
-    for piece in ({"INFORMATION_SCHEMA.csv": FIRST["INFORMATION_SCHEMA.csv"]}, {"PEOPLE.csv": FIRST["PEOPLE.csv"]}):
-        lines(spark, a=piece).write.mode("append").parquet(landing)
+    load, loads, seen = ld.load_directory, [], []
+    monkeypatch.setattr(ld, "load_directory", lambda *a, **k: loads.append(1) or load(*a, **k))
+    notes = [("a", 2)]
+    head, body = ({name: FIRST[name]} for name in FIRST)
+    for arrival in ({"a": head, "b": FIRST}, {"a": body}, {"c": head}):
+        lines(spark, **arrival).write.mode("append").parquet(landing)
         stream = spark.readStream.schema(SCHEMA).parquet(landing)
-        sd.start_drop_load(stream, place[0], checkpoint, place[1]).awaitTermination()
-    assert statuses(sd.load_report(spark, *place)) == {("a", "people"): ("ok", 1)}
-    assert people(spark, place, "first") == [("a", "Ada")]
+        sd.start_drop_load(stream, lambda: spark.createDataFrame(notes, "drop string, files int"), place[0], checkpoint,
+                           place[1]).awaitTermination()
+        seen.append((len(loads), sorted(statuses(sd.load_report(spark, *place)))))
+        if len(seen) == 2:
+            notes += [("b", 2), ("c", 2)]
+    assert seen == [(0, []), (1, [("a", "people")]), (2, [("a", "people"), ("b", "people")])]
+    assert people(spark, place, "first") == [("a", "Ada"), ("b", "Ada")]
 
 
 def test_groups_read_only_their_own_records(spark):
