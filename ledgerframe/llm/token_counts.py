@@ -2,7 +2,8 @@
 
 For a count no ids are needed. All new pre-tokens of a batch lie in one flat numpy array of
 symbols; in each step every pre-token merges its own lowest-ranked pair wherever it occurs, so a
-batch is done after as many steps as its most merged pre-token needs. What survives is counted.
+batch is done after as many steps as its most merged pre-token needs. Very long ones merge the lowest
+pair of each neighbourhood, which gives the same symbols in fewer steps. What survives is counted.
 """
 
 from __future__ import annotations
@@ -31,8 +32,22 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in shown else chr(next(rest)) for b in range(256)]
 
 
+def _check_kind(parts: dict, path: str) -> None:
+    """Refuse a tokenizer that changes or splits texts in another way, rather than count wrongly."""
+    split, model = parts.get("pre_tokenizer") or {}, parts["model"]
+    expected = [parts.get("normalizer") is None, split.get("type") == "ByteLevel", not split.get("add_prefix_space"),
+                split.get("use_regex", True), model.get("type", "BPE") == "BPE",
+                not any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix",
+                                               "ignore_merges"))]
+    if not all(expected):
+        raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
+
+
 class TokenCounter:
-    """Counts tokens as a byte-level BPE file of the tokenizers library gives them."""
+    """Counts tokens as a byte-level BPE file of the tokenizers library gives them.
+
+    Other kinds of tokenizer files are refused.
+    """
 
     def __init__(self, path: str, remember: int = 800_000):
         """``remember``: number of stretches whose counts are kept before starting anew."""
@@ -40,6 +55,7 @@ class TokenCounter:
 
         with open(path, encoding="utf-8") as file:
             parts = json.load(file)
+        _check_kind(parts, path)
         vocabulary = parts["model"]["vocab"]
         pairs = [m if isinstance(m, list) else m.split(" ") for m in parts["model"]["merges"]]
         keys = np.array([vocabulary[a] << 32 | vocabulary[b] for a, b in pairs], np.int64)
@@ -47,6 +63,8 @@ class TokenCounter:
         self.pairs, self.ranks = keys[order], order
         self.merged = np.array([vocabulary[a + b] for a, b in pairs], np.int64)
         self.bytes = np.array([vocabulary.get(c, -1) for c in byte_symbols()], np.int64)
+        # In bytes: each stands for one character here.
+        self.longest = max(map(len, vocabulary))
         self.special = [t["content"] for t in parts["added_tokens"]]
         self.at_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.pre_token = regex.compile(PRE_TOKEN)
@@ -67,7 +85,15 @@ class TokenCounter:
             first = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
             lowest = np.minimum.reduceat(np.append(rank, len(self.ranks)), first)
             run = np.repeat(lowest, np.diff(np.append(first, len(owner))))[:-1]
-            here = np.flatnonzero(fits & (rank == run))
+            if np.diff(np.append(first, len(owner))).max() > 2 * self.longest:
+                run = self._lowest_around(rank, owner, first)
+            can = fits & (rank == run)
+            # A row of equal symbols merges from its beginning, so a later part has to wait for that.
+            late = can & np.concatenate([[False], ~can[:-1] & fits[:-1] & (rank[:-1] == rank[1:])])
+            if late.any():
+                begins = can & ~np.concatenate([[False], can[:-1] & (rank[:-1] == rank[1:])])
+                can &= ~late[np.maximum.accumulate(np.where(begins, np.arange(len(can)), 0))]
+            here = np.flatnonzero(can)
             if not len(here):
                 break
             # In a row of equal symbols, only every other pair can merge.
@@ -82,6 +108,22 @@ class TokenCounter:
             symbol, owner = symbol[stay], owner[stay]
         return left
 
+    def _lowest_around(self, rank: np.ndarray, owner: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """For each pair, the lowest rank in its pre-token as far away as the longest token reaches, or farther.
+
+        Nothing beyond that can take part in a merge that changes the pair before its own turn comes. So
+        a long pre-token merges in many places at once.
+        """
+        place = np.arange(len(owner)) - np.repeat(first, np.diff(np.append(first, len(owner))))
+        start = np.flatnonzero(place % self.longest == 0)
+        none = len(self.ranks)
+        lowest = np.minimum.reduceat(np.append(rank, none), start)
+        same = owner[start][1:] == owner[start][:-1]
+        around = lowest.copy()
+        around[1:] = np.minimum(around[1:], np.where(same, lowest[:-1], none))
+        around[:-1] = np.minimum(around[:-1], np.where(same, lowest[1:], none))
+        return np.repeat(around, np.diff(np.append(start, len(owner))))[:-1]
+
     def _learn(self, stretches: set[str]) -> None:
         new = list(stretches)
         tokens = [[p.encode("utf-8", "replace") for p in self.pre_token.findall(s)] for s in new]

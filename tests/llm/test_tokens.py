@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -43,6 +44,23 @@ def test_counts_are_those_of_the_library(spark):
     assert [r[0] for r in rows] == [len(library(BYTES, ["ab c"])[0]), 0]
 
 
+def test_other_kinds_of_tokenizers_are_refused():
+    with pytest.raises(ValueError, match="byte-level"):
+        TokenCounter(WORDS)
+
+
+def test_counts_of_very_long_words():
+    """Letters at random, rows of one letter that start in different ways, and repeated syllables."""
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("etaoinshrdlu", k=160_000)), "".join(rng.choices("abcxyz東é", k=20_000))]
+    texts += ["".join(rng.choice("ahoxs") * rng.choice([1, 2, 3, 50, 700]) for _ in range(200)) for _ in range(20)]
+    texts += [start + "a" * n + "b" for start in ("", "b", "th", "é") for n in (500, 1001, 5002)]
+    texts += ["".join(rng.choices(["tion", "er", "ing", "-", "=", "=="], k=5000)) for _ in range(5)]
+    begun = time.monotonic()
+    assert TokenCounter(BYTES).counts(texts) == [*map(len, library(BYTES, texts))]
+    assert time.monotonic() - begun < 40
+
+
 def test_files_give_back_the_ids_in_order(spark, tmp_path):
     texts = dict(enumerate(TEXTS, 5)) | {2: None}
     docs = spark.createDataFrame([(i, t, 9, "x") for i, t in texts.items()],
