@@ -45,3 +45,17 @@ def test_report_text(spark, ledger_tables, tmp_path):
     export.write_report_files(od, str(tmp_path / "reports"))
     text = spark.read.text(str(tmp_path / "reports" / "report=overdrawn")).collect()
     assert len(text) == 8
+
+
+def test_exported_lines_are_not_shuffled(spark):
+    table = spark.createDataFrame([("a,\\ \"b\"", D("1.50")), (None, None), ("", D("-2"))], "t string, n decimal(38,2)")
+    lines = export.drop_lines(spark, {"notes": table}, "d1")
+    assert "Exchange" not in lines._jdf.queryExecution().executedPlan().toString()
+    texts = [r[0] for r in lines.where("file_path like '%NOTES.csv'").orderBy("line_no").select("line").collect()]
+    assert texts == ['"T","N"', '"a,\\\\ \\"b\\"","1.50"', ",", '"","-2.00"']
+
+
+def test_bags_differ_by_repeats(spark):
+    one, two = (spark.createDataFrame([("a", None)] * n + [("b", 1)], "t string, n int") for n in (1, 2))
+    assert export.bag_equal(two, two)
+    assert not export.bag_equal(one, two) and not export.bag_equal(two, one)
