@@ -7,8 +7,11 @@ about the square root of all files either way.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import ceil, isqrt
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +44,22 @@ def write_clustered(table: DataFrame, path: str, first: str, second: str, rows_a
 
 def file_ranges(spark: SparkSession, path: str, first: str, second: str) -> DataFrame:
     """Each file's name, its rows, and the least and greatest value of both columns."""
-    return (spark.read.parquet(path).groupBy(F.col("_metadata.file_name").alias("file"))
-            .agg(F.count(F.lit(1)).alias("rows"), F.min(first).alias("first_least"), F.max(first).alias("first_most"),
-                 F.min(second).alias("second_least"), F.max(second).alias("second_most")))
+    rows = spark.read.parquet(path).select(F.col("_metadata.file_name").alias("file"), first, second)
+    a, b = (field.dataType.simpleString() for field in rows.schema.fields[1:])
+    # Spark sorts all rows to find the least text of each group, so batches of rows are summed up first.
+    parts = rows.mapInArrow(_batch_ranges, f"file string, rows long, first_least {a}, first_most {a}, "
+                                           f"second_least {b}, second_most {b}")
+    return parts.groupBy("file").agg(F.sum("rows").alias("rows"), *[
+        (F.min(c) if c.endswith("least") else F.max(c)).alias(c) for c in parts.columns[2:]])
+
+
+def _batch_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows and ranges of each file's part of a batch."""
+    for batch in batches:
+        for name in batch.column(0).unique():
+            own = batch.filter(pc.equal(batch.column(0), name))
+            ranges = [pc.min_max(column) for column in own.columns[1:]]
+            values = [name, pa.scalar(own.num_rows, pa.int64()), *[r[end] for r in ranges for end in ("min", "max")]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([v.as_py()], v.type) for v in values],
+                names=["file", "rows", "first_least", "first_most", "second_least", "second_most"])

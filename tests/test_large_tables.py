@@ -1,5 +1,8 @@
 """What keeps loads, searches and matches within bounds on large tables."""
 
+import datetime as dt
+
+from ledgerframe.plans import clustering
 from ledgerframe.plans.drops import MOST_GROUPS, Drops
 
 
@@ -9,3 +12,14 @@ def test_many_drops_form_few_groups(spark):
     groups = [sorted(r[0] for r in g.drop_names().collect()) for g in Drops(lines).materialized(1).groups()]
     assert len(groups) <= MOST_GROUPS
     assert sum(groups, []) == [f"d{i:02d}" for i in range(20)]
+
+
+def test_file_ranges_sort_no_rows(spark, tmp_path):
+    rows = [("é", dt.date(2024, 1, 2)), ("b", None), (None, dt.date(2023, 5, 6)), ("z", dt.date(2024, 1, 1))]
+    spark.createDataFrame(rows, "k string, d date").coalesce(1).write.parquet(str(tmp_path / "t"))
+    spark.createDataFrame([(None, None)], "k string, d date").coalesce(1).write.mode("append").parquet(str(tmp_path / "t"))
+    found = clustering.file_ranges(spark, str(tmp_path / "t"), "k", "d")
+    assert sorted((tuple(r)[1:] for r in found.collect()), key=lambda r: r[0]) == [
+        (1, None, None, None, None), (4, "b", "é", dt.date(2023, 5, 6), dt.date(2024, 1, 2))]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("MapInArrow")
