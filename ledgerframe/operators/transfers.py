@@ -67,10 +67,16 @@ def match_transfers(checking: DataFrame, transactions: DataFrame, days: int = 3)
         .join(checking.select("account_guid"), "account_guid", "left_semi")
         .select((amount < 0).alias("out"), money(F.abs(amount)).alias("amount"), F.col("post_date").alias("day"),
                 F.col("account_guid").alias("account"), "n"), "postings")
-    # Most amounts only ever occur on one side.
-    shared = counted.groupBy("amount").agg(F.countDistinct("out").alias("sides")).where("sides = 2")
-    counted = materialize(counted.join(shared.select("amount"), "amount", "left_semi"), "postings")
     out, back = (counted.where("out").drop("out"), counted.where("not out").drop("out"))
+
+    def within_reach(of: DataFrame, first: int) -> DataFrame:
+        """Amounts and days that postings on the other side may have, which begin ``first`` days from here."""
+        reach = F.sequence(F.date_add("day", first), F.date_add("day", first + days))
+        return of.select(*CELL).distinct().select("amount", F.explode(reach).alias("day")).distinct()
+
+    # Most postings have no counterpart of their amount within these days, so the rounds need not carry them.
+    out = materialize(out.join(within_reach(back, -days), CELL, "left_semi"), "withdrawals")
+    back = materialize(back.join(within_reach(out, 0), CELL, "left_semi"), "deposits")
     found = []
     for gap in range(days + 1):
         side = F.array_sort(F.collect_list(F.struct("account", "n")))

@@ -1,7 +1,9 @@
 """What keeps loads, searches and matches within bounds on large tables."""
 
 import datetime as dt
+from decimal import Decimal as D
 
+from ledgerframe.operators import transfers
 from ledgerframe.plans import clustering
 from ledgerframe.plans.drops import MOST_GROUPS, Drops
 
@@ -23,3 +25,21 @@ def test_file_ranges_sort_no_rows(spark, tmp_path):
         (1, None, None, None, None), (4, "b", "é", dt.date(2023, 5, 6), dt.date(2024, 1, 2))]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate") < plan.index("MapInArrow")
+
+
+def test_postings_without_a_counterpart_are_not_carried(spark, monkeypatch):
+    day = dt.date(2024, 3, 1)
+    # Withdrawals of one amount on a hundred days; only the last ones come before the deposit.
+    postings = [("a", D("-10"), day + dt.timedelta(i)) for i in range(100)] + [("b", D("10"), day + dt.timedelta(99))]
+    stored, store = [], transfers.materialize
+
+    def noted(df, name):
+        stored.append(store(df, name))
+        return stored[-1]
+
+    monkeypatch.setattr(transfers, "materialize", noted)
+    found = transfers.match_transfers(
+        spark.createDataFrame([("a",), ("b",)], "account_guid string"),
+        spark.createDataFrame(postings, "account_guid string, transaction_amount decimal(38,2), post_date date")).collect()
+    assert [tuple(r) for r in found] == [("a", "b", D("10.00"), day + dt.timedelta(99), day + dt.timedelta(99))]
+    assert all(df.count() <= 4 for df in stored[1:])
