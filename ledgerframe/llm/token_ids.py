@@ -69,11 +69,21 @@ class Encoder:
         parts = [self._stretches(t) for t in texts]
         if len(self.known) > self.remember:
             self.known.clear()
-        new = list(set().union(*[p for p in parts if p]).difference(self.known))
+        found = [None if some is None else self._remembered(some) for some in parts]
+        # Most texts hold only known stretches; the others are looked at piece by piece.
+        late = [i for i, some in enumerate(parts) if some is not None and found[i] is None]
+        new = list(set().union(*[parts[i] for i in late]).difference(self.known))
         self.known.update(zip(new, self._encode(new)))
-        known = self.known
-        return [self._encode([text])[0] if some is None else b"".join([known[p] for p in some])
-                for text, some in zip(texts, parts)]
+        for i in late:
+            found[i] = self._remembered(parts[i])
+        return [self._encode([text])[0] if ids is None else ids for text, ids in zip(texts, found)]
+
+    def _remembered(self, stretches: list[str]) -> bytes | None:
+        """The ids of known stretches one after another; None if one of them is new."""
+        try:
+            return b"".join(map(self.known.__getitem__, stretches))
+        except KeyError:
+            return None
 
 
 @lru_cache(maxsize=2)

@@ -37,6 +37,14 @@ def test_ids_are_those_of_the_library(path):
     assert got == library(path, texts)
 
 
+def test_known_and_new_stretches_meet_in_one_text():
+    texts = ["ab cd ef", None, "", "ab new cd", "<|endoftext|> ab", "cd ab"]
+    encode = Encoder(BYTES)
+    encode(["ab cd", "cd ab ef"])
+    got = [np.frombuffer(x, "<u4").tolist() for x in encode(texts)]
+    assert got == library(BYTES, [t or "" for t in texts])
+
+
 def test_counts_are_those_of_the_library(spark):
     texts = TEXTS + random_texts(1500)
     assert TokenCounter(BYTES).counts(texts + [None]) == [*map(len, library(BYTES, texts)), 0]
