@@ -20,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.words import Words, chain, mix, word_slices
@@ -147,6 +147,16 @@ def _branch(rows: DataFrame, level: int) -> DataFrame:
             .select(F.xxhash64("node", F.lit(level), "way", F.get("sketch", place)).alias("node"), "id"))
 
 
+def _with(rows: DataFrame, own: DataFrame) -> DataFrame:
+    """Rows with the columns that ``own`` has for their id.
+
+    A document stands in many nodes and cells. It meets its sketch once, with all its rows in one list, so
+    the join makes no more rows than there are documents, however large their groups are.
+    """
+    listed = rows.groupBy("id").agg(F.collect_list(F.struct(*[c for c in rows.columns if c != "id"])).alias("rows"))
+    return listed.join(own, "id").select(*own.columns, F.inline("rows"))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     shared = F.size(F.array_intersect("keys_a", "keys_b"))
@@ -214,9 +224,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     nodes = materialize(rows.join(sizes, "node"), "nodes")
     # A document in the largest nodes of all trees is the most like the others. Among several such, each
     # node picks its own, so a large group gets many centres.
-    common = nodes.groupBy("id").agg(F.sum("n").alias("common"))
+    common = nodes.withColumn("common", F.sum("n").over(Window.partitionBy("id")))
     centre = F.max(F.struct("common", F.xxhash64("node", "id"), "id"))
-    nodes = materialize(nodes.join(nodes.join(common, "id").groupBy("node").agg(centre.alias("top"))
+    nodes = materialize(nodes.join(common.groupBy("node").agg(centre.alias("top"))
                                    .select("node", F.col("top.id").alias("first")), "node"), "nodes")
 
     def sets_of(ids: DataFrame) -> DataFrame:
@@ -240,6 +250,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         return (some.select("node", "id").join(groups, F.col("id") == F.col("vertex"), "left")
                 .select("node", "id", F.coalesce("component", "id").alias("group")))
 
+    own = sketches.select("id", "sketch")
     # The first nodes' pairs have been compared already; those of later nodes have not.
     small, large = _cells(grouped(nodes), least=3)
     cells = [materialize(_dealt(small), "cells")]
@@ -247,7 +258,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         large = materialize(large, "large")
         if large.isEmpty():
             break
-        small, large = _cells(grouped(_branch(large.select("node", "id").join(sketches, "id"), level)))
+        small, large = _cells(grouped(_branch(_with(large.select("node", "id"), own), level)))
         cells.append(materialize(_dealt(small), "cells"))
     cells.append(materialize(_dealt(large), "cells"))
     dealt = reduce(DataFrame.unionByName, cells)
@@ -263,10 +274,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         found = [link for _, cell in rows.groupby("cell") for link in _joining(cell, percent)]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    own = sketches.select("id", "sketch")
-    close = materialize(by_cell(dealt.join(own, "id")).applyInPandas(
+    close = materialize(by_cell(_with(dealt, own)).applyInPandas(
         promising, "id long, group long, outside boolean, cell long"), "promising")
-    between = by_cell(close.join(own, "id").join(sets_of(close), "id")).applyInPandas(compare, "a long, b long")
+    between = by_cell(_with(close, own.join(sets_of(close), "id"))).applyInPandas(compare, "a long, b long")
     links = links.unionByName(between)
 
     joined = components(links)

@@ -123,3 +123,20 @@ def test_very_long_text_and_its_copy(spark):
 
 def test_empty_table(spark):
     assert found(spark, []) == {}
+
+
+def test_a_document_in_many_cells_meets_its_sketch_once(spark):
+    rows = spark.range(2000).select((F.col("id") % 4).alias("id"), F.col("id").alias("cell"))
+    found = nd._with(rows, spark.range(4).select("id", (F.col("id") * 10).alias("sketch")))
+    assert {tuple(r) for r in found.collect()} == {(i % 4, i % 4 * 10, i) for i in range(2000)}
+    todo, joined = [found._jdf.queryExecution().executedPlan()], []
+    while todo:
+        node = todo.pop()
+        if "AdaptiveSparkPlan" in node.nodeName():
+            todo.append(node.executedPlan())
+        if node.getClass().getSimpleName().endswith("QueryStageExec"):
+            todo.append(node.plan())
+        if "Join" in node.nodeName():
+            joined.append(node.metrics().apply("numOutputRows").value())
+        todo += [node.children().apply(i) for i in range(node.children().size())]
+    assert joined == [4]
