@@ -101,3 +101,22 @@ def test_scores_of_texts(spark):
     held_out = [i for i, _, use in texts[:150] if not use]
     assert all(got[i].score / got[i].n_tokens > got[i + 500].score / got[i + 500].n_tokens for i in held_out)
     assert score_texts(docs.limit(0), "use").count() == 0
+
+
+def test_words_are_scored_by_the_words_before_them(spark):
+    rng = random.Random(8)
+    word = [f"w{i}" for i in range(40)]
+    passage = rng.sample(word, 12)
+    # Words in any order, some of them with a passage that stands inside other lines.
+    texts = [rng.choices(word, k=20) + (passage if i % 4 == 0 else []) + rng.choices(word, k=9) for i in range(200)]
+    shuffled = passage[::-1]
+    new = rng.choices(word, k=8)
+    rows = [(i, " ".join(t), True) for i, t in enumerate(texts)] + [
+        (1000, " ".join(new + passage + new), False), (1001, " ".join(new + shuffled + new), False),
+        (1002, "", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, use boolean")
+    got = {r.doc_id: r for r in score_texts(docs, "use").collect()}
+    # Eleven words follow one that leads to them in most cases: more than a power of ten for each.
+    assert got[1000].score > got[1001].score + 10
+    assert math.isclose(got[1000].base_score, got[1001].base_score, rel_tol=1e-9)
+    assert (got[1000].n_tokens, got[1002].n_tokens) == (29, 1)
