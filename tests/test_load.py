@@ -3,6 +3,7 @@
 import uuid
 from datetime import date
 from decimal import Decimal as D
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -161,3 +162,25 @@ def test_resume_after_partial_drop(spark, landing, root, loaded):
     resumed = report_map(ld.load_directory(spark, landing, root, database_prefix=p, resume=True))
     assert resumed == full
     assert ld.namespace_table(spark, root, "dbo", "loans", p).count() == 3
+
+
+def test_many_drops_take_few_tasks_and_one_journal_entry(spark, root):
+    files = {"INFORMATION_SCHEMA.csv": MANIFEST, "LOANS.csv": FILES["LOANS.csv"]}
+    lines = spark.createDataFrame([r for i in range(40) for r in drop_lines(f"d{i:02}", files)], SCHEMA)
+    group, tracker, p = uuid.uuid4().hex, spark.sparkContext.statusTracker(), prefix()
+    spark.sparkContext.setJobGroup(group, "load")
+    try:
+        report = report_map(ld.load_directory(spark, lines, root, database_prefix=p))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [report[f"d{i:02}", "dbo", "loans"] for i in range(40)] == [("ok", 3, 3)] * 40
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) < 40
+    assert len(list(Path(root, ld.JOURNAL).glob("*=*"))) == 1
+    # A drop that is loaded again has only its new report, and a reset leaves nothing of the old ones.
+    one = lines.where("file_path like '%/d07/INFO%'")
+    again = report_map(ld.load_directory(spark, one, root, database_prefix=p, replace=True))
+    assert len(again) == len(report) and again["d07", "dbo", "loans"] == ("missing", None, 0)
+    assert {k for k in report if report[k] != again[k]} == {("d07", "dbo", "loans")}
+    fresh = report_map(ld.load_directory(spark, one, root, database_prefix=p, reset=True))
+    assert {k[0] for k in fresh} == {"d07"} and fresh["d07", "dbo", "loans"] == ("missing", None, 0)
