@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.drops import Drops
-from ..plans.load import path_exists
+from ..plans.load import gathered, path_exists
 from ..session import materialize
 from ..sources.landing import MANIFEST_NAME, file_parts
 from .drops import arrivals
@@ -61,7 +61,7 @@ def merge_attributes(spark: SparkSession, root: str, drops: DataFrame, new: Data
     gone = touched.join(best, KEY, "left_anti")
     current.upsert(rows.join(best, [*KEY, "drop"], "left_semi").unionByName(gone, allowMissingColumns=True))
     # The same for drops: each leaves a row without a guid, so that its earlier rows are always replaced.
-    (new.unionByName(drops, allowMissingColumns=True).write.mode("overwrite").partitionBy("drop")
+    (gathered(new.unionByName(drops, allowMissingColumns=True), "record_no").write.mode("overwrite").partitionBy("drop")
      .option("partitionOverwriteMode", "dynamic").parquet(path))
 
 

@@ -22,7 +22,8 @@ from ..sources.landing import file_parts
 def _keep(batch: DataFrame, epoch: int, kept_in: str) -> DataFrame:
     """Keep the landing lines of a batch; returns all lines so far, with their batch and drop."""
     schema = "file_path string, line_no bigint, line string, batch bigint, drop string"
-    (batch.withColumn("drop", file_parts(F.col("file_path"))[0]).withColumn("batch", F.lit(epoch))
+    lines = batch.withColumn("drop", file_parts(F.col("file_path"))[0]).withColumn("batch", F.lit(epoch))
+    (ld.gathered(lines, "line_no")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch", "drop").parquet(kept_in))
     return batch.sparkSession.read.schema(schema).parquet(kept_in)
 

@@ -6,6 +6,7 @@ import daily_reference as plain
 import pytest
 
 from ledgerframe.streaming import attributes as at
+from ledgerframe.streaming.drops import arrivals
 
 HEAD = "TABLE_SCHEMA, TABLE_NAME, ORDINAL_POSITION, COLUMN_NAME, DATA_TYPE"
 
@@ -48,3 +49,11 @@ def test_a_file_that_arrives_in_pieces_and_turns_out_bad(spark, tmp_path):
     assert now() == [("x", "b", "2.0000"), ("x", "b", "3.0000"), ("y", "a", "1.0000")]
     arrive("b", "CUSTOM_FIELDS.csv", 4, "x,many")
     assert now() == [("x", "a", "1.0000"), ("y", "a", "1.0000")]
+
+
+def test_the_lines_of_a_small_drop_are_kept_in_one_file(spark, tmp_path):
+    lines = [(f"inbox/d{i % 10}/CUSTOM_FIELDS.csv", i, "x") for i in range(200)]
+    batch = spark.createDataFrame(lines, "file_path string, line_no long, line string").repartition(6)
+    kept = arrivals(batch, 0, str(tmp_path / "kept"))
+    assert sorted(map(tuple, kept.collect())) == sorted(lines)
+    assert len(list((tmp_path / "kept").rglob("*.parquet"))) == 10
