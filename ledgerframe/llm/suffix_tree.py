@@ -353,15 +353,18 @@ def score_texts(docs: DataFrame, learn: str) -> DataFrame:
 
     parts = texts.select("doc_id", "text").mapInPandas(
         split, "doc_id long, n_tokens long, known long, base double, tree double, rare array<long>")
-    # The first row of a text has its sums, so that the texts are read only once.
-    rows = parts.select("*", F.posexplode_outer("rare").alias("at", "key")).drop("rare")
-    sums = [F.when(F.coalesce("at", F.lit(0)) == 0, F.col(c)).alias(c) for c in ("n_tokens", "known", "base", "tree")]
+    # Texts are told apart by a number of their own, since ids may repeat. The first row of a text has its id
+    # and sums, so that the texts are read only once.
+    rows = (parts.withColumn("text_no", F.monotonically_increasing_id())
+            .select("*", F.posexplode_outer("rare").alias("at", "key")).drop("rare"))
+    sums = [F.when(F.coalesce("at", F.lit(0)) == 0, F.col(c)).alias(c)
+            for c in ("doc_id", "n_tokens", "known", "base", "tree")]
     more = values.select("key", *[F.col(c).alias(f"rare_{c}") for c in ("known", "base", "tree")])
 
     def both(name: str) -> Column:
         return F.sum(name) + F.coalesce(F.sum(f"rare_{name}"), F.lit(0))
 
-    return (rows.select("doc_id", "key", *sums).join(more, "key", "left").groupBy("doc_id")
-            .agg(F.sum("n_tokens").alias("n_tokens"), both("known").alias("n_known"),
+    return (rows.select("text_no", "key", *sums).join(more, "key", "left").groupBy("text_no")
+            .agg(F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), both("known").alias("n_known"),
                  F.lit(total).cast("long").alias("train_tokens"), both("base").alias("base_score"),
-                 both("tree").alias("score")))
+                 both("tree").alias("score")).drop("text_no"))

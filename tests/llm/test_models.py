@@ -113,10 +113,13 @@ def test_words_are_scored_by_the_words_before_them(spark):
     new = rng.choices(word, k=8)
     rows = [(i, " ".join(t), True) for i, t in enumerate(texts)] + [
         (1000, " ".join(new + passage + new), False), (1001, " ".join(new + shuffled + new), False),
-        (1002, "", False)]
+        (1002, "", False), (1002, " ".join(passage), False), (None, "w1", False)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, use boolean")
-    got = {r.doc_id: r for r in score_texts(docs, "use").collect()}
+    found = score_texts(docs, "use").collect()
+    got = {r.doc_id: r for r in found}
     # Eleven words follow one that leads to them in most cases: more than a power of ten for each.
     assert got[1000].score > got[1001].score + 10
     assert math.isclose(got[1000].base_score, got[1001].base_score, rel_tol=1e-9)
-    assert (got[1000].n_tokens, got[1002].n_tokens) == (29, 1)
+    # Each row is scored by itself, also where ids repeat or are missing.
+    assert len(found) == len(rows) and sorted(r.n_tokens for r in found if r.doc_id == 1002) == [1, 13]
+    assert (got[1000].n_tokens, got[None].n_tokens) == (29, 2)
