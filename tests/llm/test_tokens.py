@@ -45,6 +45,16 @@ def test_known_and_new_stretches_meet_in_one_text():
     assert got == library(BYTES, [t or "" for t in texts])
 
 
+def test_stretches_met_first_stay_known():
+    """Frequent stretches come early, so they are not encoded again when the memory is full."""
+    encode = Encoder(BYTES, remember=10)
+    encode(["one two three four"])
+    texts = [f"one w{i}a w{i}b\n\nw{i}c two" for i in range(20)]
+    for text in texts:
+        assert np.frombuffer(encode([text])[0], "<u4").tolist() == library(BYTES, [text])[0]
+        assert {"one", " two", " three", " four"} <= encode.known.keys()
+
+
 def test_counts_are_those_of_the_library(spark):
     texts = TEXTS + random_texts(1500)
     assert TokenCounter(BYTES).counts(texts + [None]) == [*map(len, library(BYTES, texts)), 0]
